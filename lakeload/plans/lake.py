@@ -23,6 +23,9 @@ from lakeload.sources.delimited import read_delimited
 # landing span of the sample lake.
 DEFAULT_LOAD_TS = "2026-06-01 00:00:00"
 DEFAULT_JOB_ID = "run-0001"
+# URI under which the lake's object keys land: a landed file's object key
+# is its path after this root.
+LAKE_ROOT = "file:/lake/"
 
 
 class Lake:
