@@ -77,7 +77,8 @@ def read_batch(files: DataFrame, spec: TableSpec, load_ts, multi_line: bool = Tr
     counts = rows.groupBy("path").agg(F.count("*").alias("rows_read"))
     bad = files_with_repeats(rows, spec.key_cols).withColumn("_repeat", F.lit(True))
     per_file = (
-        files.select("path", "modification_time", "length")
+        files.select("path", "modification_time")
+        .distinct()
         .join(counts, "path", "left")
         .join(bad, "path", "left")
     )
@@ -139,7 +140,9 @@ def load_table(
     done = 0 if applied is None else applied.count()
     batch = read_batch(todo, spec, load_ts, multi_line, offset=done)
     start = existing if existing is not None else (initial if initial is not None else empty_target(spark, spec))
-    loaded_ids = todo.join(batch.log.where(F.col("outcome") == "loaded").select("path"), "path").select("file_id")
+    loaded_ids = (
+        todo.join(batch.log.where(F.col("outcome") == "loaded").select("path"), "path").select("file_id").distinct()
+    )
     if existing is not None and not batch.rows.take(1):
         return LoadResult(existing, batch.log, warehouse.latest_load(spark, table_dir))
     result = apply_batch(start.select(*target_schema(spec).names), batch.rows, spec)

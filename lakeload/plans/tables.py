@@ -271,3 +271,16 @@ __all__ = [
     "empty_target",
     "stamp",
 ]
+
+
+def key_cardinality(lake: Lake, table_ids: list[int]) -> DataFrame:
+    """Estimated distinct keys and exact rows per table, over every routed
+    file (failing ones included), to size merges before loading."""
+    from lakeload.operators.reports import approx_key_cardinality
+
+    parts = None
+    for tid in table_ids:
+        spec = lake.spec(tid)
+        part = approx_key_cardinality(lake.rows(tid), list(spec.key_cols), spec.table_nm)
+        parts = part if parts is None else parts.unionByName(part)
+    return parts

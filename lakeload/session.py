@@ -15,12 +15,25 @@ REQUIRED_CONF = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the runtime settings the readers and merges depend on."""
+    """Apply the runtime settings the readers and merges depend on, and
+    point reliable checkpoints at the cluster's checkpoint folder."""
     for key, value in REQUIRED_CONF.items():
         spark.conf.set(key, value)
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        if root:
+            sc.setCheckpointDir(root)
     return spark
 
 
+def cut(df):
+    """Materialise a small intermediate result to the checkpoint folder and
+    continue from it, so later plans stay short (reliable checkpoint: it
+    survives the loss of executors)."""
+    return df.checkpoint(eager=True)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 

@@ -60,9 +60,13 @@ def _list_folders(batches):
                     continue
                 out_loc.append(as_uri(fs, info.path, folder))
                 out_len.append(info.size)
-                out_time.append(info.mtime)
+                out_time.append(info.mtime_ns // 1000 if info.mtime_ns is not None else None)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(out_loc, pa.string()), pa.array(out_len, pa.int64()), pa.array(out_time, pa.timestamp("us", tz="UTC"))],
+            [
+                pa.array(out_loc, pa.string()),
+                pa.array(out_len, pa.int64()),
+                pa.array(out_time, pa.int64()).cast(pa.timestamp("us", tz="UTC")),
+            ],
             schema=pa.schema(
                 [("location", pa.string()), ("length", pa.int64()), ("modification_time", pa.timestamp("us", tz="UTC"))]
             ),
