@@ -77,15 +77,17 @@ def ingest_files(
     load_ts=DEFAULT_LOAD_TS,
     run_id: str = "run",
     write_side_tables: bool = True,
+    contents: DataFrame | None = None,
 ) -> RunResult:
     """Route, preprocess and load ``files`` (a landing listing); return the
-    per-file outcomes."""
-    spark = lake.spark
+    per-file outcomes.  ``contents`` (path, content) defaults to the lake's
+    landed files."""
     specs = lake.specs
     from lakeload.operators.routing import route_files
 
     routed = route_files(files, lake.entity).persist()
-    contents = lake.contents.join(routed.select("path"), "path", "left_semi")
+    source = contents if contents is not None else lake.contents
+    contents = source.join(routed.select("path"), "path", "left_semi")
     prepared = preprocess_files(routed, contents, wh.staging(run_id), specs)
     status = cut(prepared.status)
     staged = cut(prepared.staged)
@@ -147,7 +149,7 @@ def ingest_files(
     outcomes = cut(outcomes)
 
     if write_side_tables:
-        archive_files(lake.contents.join(routed.select("path"), "path", "left_semi"), wh.archive)
+        archive_files(contents, wh.archive)
         warehouse.write_load(outcomes.withColumn("run_id", F.lit(run_id)), f"{wh.load_log}/{run_id}")
         warehouse.write_load(load_report(outcomes, lake.entity).withColumn("run_id", F.lit(run_id)), f"{wh.report}/{run_id}")
     return RunResult(outcomes, tables)

@@ -94,7 +94,8 @@ def builder(app_name: str = "lakeload", master: str | None = None):
     b = SparkSession.builder.appName(app_name)
     if master:
         b = b.master(master)
-    b = b.config("spark.ui.enabled", "false").config("spark.sql.adaptive.enabled", "true")
+    b = b.config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
+    b = b.config("spark.sql.adaptive.enabled", "true")
     for key, value in REQUIRED_CONF.items():
         b = b.config(key, value)
     return b
