@@ -10,6 +10,7 @@ and a run report.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -25,6 +26,7 @@ from lakeload.session import cut
 from lakeload.sources import warehouse
 
 OUTCOME_COLS = ["path", "file_name", "table_id", "outcome", "rows_read"]
+MAX_PARALLEL_TABLES = 8
 
 
 @dataclass
@@ -92,20 +94,24 @@ def ingest_files(
     status = cut(prepared.status)
     staged = cut(prepared.staged)
 
-    logs = []
-    tables: dict[str, str] = {}
     routed_ids = [r.table_id for r in routed.where(F.col("table_id").isNotNull()).select("table_id").distinct().collect()]
-    for tid in sorted(routed_ids):
-        spec = specs.get(tid)
-        if spec is None or not spec.valid:
-            continue
+    todo = [t for t in sorted(routed_ids) if specs.get(t) is not None and specs[t].valid]
+
+    def load_one(tid: int):
+        spec = specs[tid]
         mine = staged.where(F.col("table_id") == tid).drop("table_id")
         if not mine.take(1):
-            continue
+            return None
         folder = wh.table(spec)
         result = load_table(mine, spec, folder, load_ts, initial=initial_target(lake, spec))
-        logs.append(cut(result.log.select("path", "outcome", "rows_read", "error")))
-        tables[spec.table_nm] = folder
+        return spec.table_nm, folder, cut(result.log.select("path", "outcome", "rows_read", "error"))
+
+    # Target tables are independent: their loads are submitted together and
+    # Spark runs the jobs side by side.
+    with ThreadPoolExecutor(max_workers=max(1, min(MAX_PARALLEL_TABLES, len(todo)))) as pool:
+        loaded = [x for x in pool.map(load_one, todo) if x is not None]
+    logs = [log for _, _, log in loaded]
+    tables: dict[str, str] = {name: folder for name, folder, _ in loaded}
 
     invalid = [t for t, s in specs.items() if not s.valid]
     base = routed.select("path", "file_name", "table_id", "length").join(
@@ -319,3 +325,21 @@ def registry_driven_run(
     warehouse.write_load(purged, wh.registry)
     warehouse.write_load(report, f"{wh.report}/claims-{job_id}")
     return report.select("id", "key_path", "table_id", "outcome")
+
+
+def full_lake_refresh(lake: Lake, limit: int = 100, load_ts=DEFAULT_LOAD_TS, job_id: str = DEFAULT_JOB_ID) -> DataFrame:
+    """Rebuild every target from the whole landing folder and registry:
+    register pending queue messages, then drain all landed files in
+    bounded runs (archive, targets, load log, run reports), then update and
+    purge the registry.  Returns the per-table summary."""
+    wh = Warehouse(lake.work("refresh"))
+    registry = lake.table("file_registry")
+    fresh = reg.new_registrations(lake.table("file_messages"), registry, job_id)
+    registered = registry.withColumn("id", F.col("id").cast("string")).unionByName(fresh)
+    warehouse.write_load(registered, wh.registry)
+    summary = ingest_until_drained(lake, limit=limit, load_ts=load_ts, wh=wh)
+    summary = cut(summary)
+    outcomes = lake.spark.read.parquet(f"{warehouse.latest_load(lake.spark, f'{wh.load_log}/all')}/data")
+    current = warehouse.read_table(lake.spark, wh.registry)
+    warehouse.write_load(update_registry(current, outcomes, job_id, load_ts), wh.registry)
+    return summary
