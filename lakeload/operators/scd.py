@@ -161,85 +161,89 @@ def merge_batches(
     ``stamp_col``; a batch repeats no non-NULL key.  The result equals
     applying :func:`scd2_merge` batch by batch in stamp order.
 
-    After a key's first batch row, all its current rows share that row's
-    tracked values, so a later batch row opens a version exactly when it
-    differs from the key's previous batch row (``lag``).  The first batch
-    row opens one when no current row has its tracked values.  A current
-    row closes at the first batch row that differs from it, which is the
-    first row or else the first later version.  The window holds one row
-    per key and batch, so its length is bounded by the number of batches;
-    NULL keys and closed history bypass it."""
+    Per key, the current rows and the batch rows form one sequence, current
+    rows first and batch rows by stamp, and one window pass decides
+    everything.  After the first batch row, all current rows of a key share
+    its tracked values, so a later batch row opens a version exactly when
+    it differs from the previous batch row (``lag``).  A current row
+    survives the first batch row when their tracked values are equal; the
+    first batch row opens a version when no current row survives it.  A
+    current row closes at the first batch row that differs from it: the
+    first one, or else the first later version.  So the merge is one
+    shuffle of current rows and batch rows by key and no join; the window
+    length of a key is its current rows plus its batches.  Closed history
+    and NULL keys bypass the shuffle."""
     data = _data_cols(target)
+    cols = target.columns
     closed, cur = _closed_and_current(target)
     nonnull = _all_not_null(keys)
-    batch = rows.select(*data, stamp_col)
-    null_rows = batch.where(~nonnull)
-    kr = batch.where(nonnull)
-
-    w = Window.partitionBy(*keys).orderBy(stamp_col)
-    prev = F.lag(F.struct(*tracked)).over(w)
-    rn = F.row_number().over(w)
-    staged = kr.select("*", rn.alias("_rn"), prev.alias("_prev"))
-    later_new = (F.col("_rn") > 1) & any_differs(
-        [F.col(c) for c in tracked], [F.col("_prev")[c] for c in tracked]
+    no_ts = F.lit(None).cast("timestamp")
+    seq = cur.where(nonnull).select(
+        *data, "effective_date", "end_date", "is_current", no_ts.alias("_s"), F.lit(False).alias("_b")
+    ).unionByName(
+        rows.where(nonnull).select(
+            *data,
+            no_ts.alias("effective_date"),
+            no_ts.alias("end_date"),
+            F.lit(None).cast("boolean").alias("is_current"),
+            F.col(stamp_col).cast("timestamp").alias("_s"),
+            F.lit(True).alias("_b"),
+        )
     )
-    staged = staged.withColumn("_later_new", later_new)
-    nxt = F.min(F.when(F.col("_later_new"), F.col(stamp_col))).over(
-        w.rowsBetween(1, Window.unboundedFollowing)
+    w = Window.partitionBy(*keys).orderBy("_b", "_s")
+    after = w.rowsBetween(1, Window.unboundedFollowing)
+    upto = w.rowsBetween(Window.unboundedPreceding, 0)
+    tr = F.struct(*tracked)
+    seq = seq.select(
+        "*",
+        F.first(F.when(F.col("_b"), F.struct(F.col("_s").alias("s"), tr.alias("t"))), ignorenulls=True)
+        .over(after)
+        .alias("_b1"),
+        F.sum(F.col("_b").cast("int")).over(upto).alias("_bn"),
+        F.lag(tr).over(w).alias("_prev"),
     )
-    staged = staged.withColumn("_next", nxt)
-
-    first = staged.where(F.col("_rn") == 1)
-    later = staged.where(F.col("_rn") > 1)
-
-    # First batch row per key: opens a version unless a current row has
-    # the same tracked values.
-    cur_nonnull = cur.where(nonnull)
-    surv = cur_nonnull.select(*keys, *[F.col(c).alias(f"_t_{c}") for c in tracked])
-    first_new = first.alias("f").join(
-        surv.alias("s"),
-        _keys_equal("f", "s", keys)
-        & same_values([F.col(f"f.{c}") for c in tracked], [F.col(f"s._t_{c}") for c in tracked]),
-        "left_anti",
+    later_new = (
+        F.col("_b")
+        & (F.col("_bn") > 1)
+        & any_differs([F.col(c) for c in tracked], [F.col("_prev")[c] for c in tracked])
+    )
+    survives = (
+        ~F.col("_b")
+        & F.col("_b1").isNotNull()
+        & same_values([F.col(c) for c in tracked], [F.col("_b1")["t"][c] for c in tracked])
+    )
+    seq = seq.withColumns({"_later_new": later_new, "_surv": survives})
+    seq = seq.withColumns(
+        {
+            "_next": F.min(F.when(F.col("_later_new"), F.col("_s"))).over(after),
+            "_any_surv": F.max(F.col("_surv").cast("int")).over(Window.partitionBy(*keys)),
+        }
     )
-    opened = first_new.unionByName(later.where(F.col("_later_new")).select(*first_new.columns))
-    opened = opened.select(
+    close_at = F.when(F.col("_b1").isNull(), no_ts).when(~F.col("_surv"), F.col("_b1")["s"]).otherwise(F.col("_next"))
+    opened = F.col("_b") & (((F.col("_bn") == 1) & (F.col("_any_surv") == 0)) | F.col("_later_new"))
+    out = seq.where(~F.col("_b") | opened).select(
         *data,
-        F.col(stamp_col).cast("timestamp").alias("effective_date"),
-        F.col("_next").cast("timestamp").alias("end_date"),
-        F.col("_next").isNull().alias("is_current"),
+        F.when(F.col("_b"), F.col("_s")).otherwise(F.col("effective_date")).alias("effective_date"),
+        F.when(F.col("_b"), F.col("_next"))
+        .otherwise(F.coalesce(close_at, F.col("end_date")))
+        .alias("end_date"),
+        F.when(F.col("_b"), F.col("_next").isNull())
+        .when(close_at.isNotNull(), F.lit(False))
+        .otherwise(F.col("is_current"))
+        .alias("is_current"),
     )
-    nulls = null_rows.select(
+    null_cur = cur.where(~nonnull)
+    null_rows = rows.where(~nonnull).select(
         *data,
         F.col(stamp_col).cast("timestamp").alias("effective_date"),
-        F.lit(None).cast("timestamp").alias("end_date"),
+        no_ts.alias("end_date"),
         F.lit(True).alias("is_current"),
     )
-
-    # Current rows close at the first batch row that differs from them.
-    info = first.select(
-        *keys,
-        *[F.col(c).alias(f"_f_{c}") for c in tracked],
-        F.col(stamp_col).alias("_s1"),
-        F.col("_next").alias("_s2"),
-    )
-    j = cur.alias("t").join(info.alias("i"), _keys_equal("t", "i", keys), "left")
-    differs_first = any_differs([F.col(f"t.{c}") for c in tracked], [F.col(f"i._f_{c}") for c in tracked])
-    close_at = F.when(F.col("i._s1").isNull(), F.lit(None)).when(differs_first, F.col("i._s1")).otherwise(
-        F.col("i._s2")
-    ).cast("timestamp")
-    cur_out = j.select(
-        *[F.col(f"t.{c}").alias(c) for c in data],
-        F.col("t.effective_date").alias("effective_date"),
-        F.coalesce(close_at, F.col("t.end_date")).alias("end_date"),
-        F.when(close_at.isNotNull(), F.lit(False)).otherwise(F.col("t.is_current")).alias("is_current"),
-    )
-    cols = target.columns
     return (
         closed.select(*cols)
-        .unionByName(cur_out.select(*cols))
-        .unionByName(opened.select(*cols))
-        .unionByName(nulls.select(*cols))
+        .unionByName(null_cur.select(*cols))
+        .unionByName(out.select(*cols))
+        .unionByName(null_rows.select(*cols))
     )
 
 
