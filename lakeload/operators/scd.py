@@ -82,18 +82,17 @@ def detect_changes(target: DataFrame, rows: DataFrame, keys: Sequence[str], trac
 def scd1_merge(target: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Upsert: every target row of a matched key is replaced whole by the
     batch row, new keys are inserted, absent keys stay.  Batch rows with a
-    NULL key part are always inserted.  The batch must not repeat a key."""
-    cols = [c for c in target.columns]
-    b = rows.select(*cols).withColumn("_hit", F.lit(True)).alias("b")
-    t = target.alias("t")
-    hit = F.col("b._hit").isNotNull()
-    replaced = t.join(b, _keys_equal("t", "b", keys), "left").select(
-        *[F.when(hit, F.col(f"b.{c}")).otherwise(F.col(f"t.{c}")).alias(c) for c in cols]
-    )
-    inserted = rows.select(*cols).alias("n").join(
-        target.select(*keys).alias("k"), _keys_equal("n", "k", keys), "left_anti"
-    )
-    return replaced.unionByName(inserted)
+    NULL key part are always inserted.  The batch must not repeat a key.
+
+    One full outer join on the key: matched pairs take the batch row, target
+    rows without a match stay, batch rows without a match are inserted (NULL
+    keys never match, so they land on both sides unmatched)."""
+    cols = list(target.columns)
+    t = target.withColumn("_in_t", F.lit(True)).alias("t")
+    b = rows.select(*cols).withColumn("_in_b", F.lit(True)).alias("b")
+    j = t.join(b, _keys_equal("t", "b", keys), "full")
+    from_batch = F.col("b._in_b").isNotNull()
+    return j.select(*[F.when(from_batch, F.col(f"b.{c}")).otherwise(F.col(f"t.{c}")).alias(c) for c in cols])
 
 
 def _closed_and_current(target: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -121,7 +121,9 @@ def film_scd2_insert(lake: Lake, load_ts=DEFAULT_LOAD_TS) -> DataFrame:
 def film_scd2_merge(lake: Lake, load_ts=DEFAULT_LOAD_TS, table_dir: str | None = None) -> DataFrame:
     """Apply the newest clean film file to the history in one write."""
     spec = lake.spec(FILM)
-    merged = scd.scd2_merge(history(lake), latest_clean_batch(lake, FILM), spec.key_cols, spec.tracked_cols, load_ts)
+    # The one-pass merge with a single stamp: one shuffle, no join.
+    batch = latest_clean_batch(lake, FILM).withColumn("_stamp", F.lit(load_ts).cast("timestamp"))
+    merged = scd.merge_batches(history(lake), batch, list(spec.key_cols), list(spec.tracked_cols), "_stamp")
     loc = warehouse.write_load(merged, table_dir or lake.work("film"))
     return lake.spark.read.parquet(f"{loc}/data")
 

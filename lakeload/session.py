@@ -28,10 +28,14 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def cut(df):
-    """Materialise a small intermediate result to the checkpoint folder and
-    continue from it, so later plans stay short (reliable checkpoint: it
-    survives the loss of executors)."""
-    return df.checkpoint(eager=True)
+    """Write an intermediate result as a table in the shared checkpoint
+    folder and continue from it, so later plans stay short.  The written
+    table survives the loss of executors, and unlike an RDD checkpoint the
+    input is computed once."""
+    spark = df.sparkSession
+    path = work_dir(spark, "cut")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -175,33 +175,85 @@ class TableSpec:
         return TableSpec(**{**self.__dict__, "columns": cols})
 
 
+def _type_name(data_type: str | None) -> str:
+    t = (data_type or "").lower()
+    return t if t in KNOWN_TYPES else "string"
+
+
+def _header(raw: str | None) -> bool | None:
+    v = (raw or "").strip().lower()
+    return True if v in HEADER_TRUE else False if v in HEADER_FALSE else None
+
+
+def _charset(raw: str | None) -> str | None:
+    v = (raw or "").strip().lower()
+    return CHARSET_ALIASES.get(v, raw)
+
+
+def _scd(raw: str | None) -> int | None:
+    try:
+        return int((raw or "").strip())
+    except ValueError:
+        return None
+
+
 def load_specs(entity: DataFrame, attribute: DataFrame) -> dict[int, TableSpec]:
-    """Collect the specs (bounded control data) for driver-side planning."""
-    specs = table_specs(entity, attribute).join(
-        entity.select(F.col("table_id").cast("int").alias("table_id"), "database_nm", "file_pattern"),
-        "table_id",
-    )
-    problems = validate_specs(entity, attribute).groupBy("table_id").agg(
-        F.collect_list("problem").alias("problems")
-    )
-    rows = specs.join(problems, "table_id", "left").limit(MAX_SPECS + 1).collect()
-    if len(rows) > MAX_SPECS:
+    """Specs for driver-side planning, built from the collected control rows
+    (bounded by MAX_SPECS) with the same rules as :func:`table_specs` and
+    :func:`validate_specs`, without running a distributed job for them."""
+    import re
+
+    from lakeload.functions.patterns import POSIX_CLASS
+
+    ents = entity.limit(MAX_SPECS + 1).collect()
+    if len(ents) > MAX_SPECS:
         raise ValueError(f"more than {MAX_SPECS} table specs")
+    attrs = attribute.limit(MAX_SPECS * 100 + 1).collect()
+    if len(attrs) > MAX_SPECS * 100:
+        raise ValueError("too many column specs")
+    cols: dict[int, dict[str, object]] = {}
+    for a in attrs:
+        if a.table_id is None:
+            continue
+        cols.setdefault(int(a.table_id), {}).setdefault(a.col_nm, a)
     out = {}
-    for r in rows:
-        out[r.table_id] = TableSpec(
-            table_id=r.table_id,
-            table_nm=r.table_nm,
-            scd_type=r.scd_type,
-            columns=tuple((c.name, c.type) for c in r.columns),
-            key_cols=tuple(r.key_cols),
-            tracked_cols=tuple(r.tracked_cols),
-            header=r.header,
-            delimiter=r.delimiter,
-            encoding=r.encoding,
-            preproc=r.preproc,
-            database_nm=r.database_nm,
-            file_pattern=r.file_pattern,
-            problems=tuple(sorted(r.problems or [])),
+    for e in ents:
+        if e.table_id is None:
+            continue
+        tid = int(e.table_id)
+        mine = sorted(cols.get(tid, {}).values(), key=lambda a: (a.ordinal_pos is None, a.ordinal_pos, a.col_nm or ""))
+        scd = _scd(e.scd_type)
+        keys = tuple(a.col_nm for a in mine if a.primary_key_ind)
+        tracked = tuple(a.col_nm for a in mine if a.scd_col_ind)
+        problems = []
+        if scd not in (1, 2):
+            problems.append("bad_scd_type")
+        if not keys:
+            problems.append("no_key")
+        if scd == 2 and not tracked:
+            problems.append("no_tracked")
+        if e.preproc not in PREPROC_STEPS:
+            problems.append("unknown_preproc")
+        if e.file_pattern is not None and re.search(POSIX_CLASS, e.file_pattern):
+            problems.append("posix_class")
+        if not mine:
+            problems.append("no_columns")
+        positions = [a.ordinal_pos for a in mine if a.ordinal_pos is not None]
+        if len(positions) != len(set(positions)):
+            problems.append("duplicate_position")
+        out[tid] = TableSpec(
+            table_id=tid,
+            table_nm=e.table_nm,
+            scd_type=scd,
+            columns=tuple((a.col_nm, _type_name(a.data_type)) for a in mine),
+            key_cols=keys,
+            tracked_cols=tracked,
+            header=_header(e.header_row),
+            delimiter=e.delim_cd,
+            encoding=_charset(e.file_encd),
+            preproc=e.preproc,
+            database_nm=e.database_nm,
+            file_pattern=e.file_pattern,
+            problems=tuple(sorted(problems)),
         )
     return out

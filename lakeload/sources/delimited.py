@@ -94,7 +94,7 @@ def read_delimited(
     spark = files.sparkSession
     files = with_location(files)
     listing = files.select("path", F.col("location"), *[c for c in extra_cols if c in files.columns])
-    locs = sorted({qualify(r.location) for r in listing.select("location").distinct().collect()})
+    locs = sorted({qualify(r.location) for r in listing.select("location").collect()})
     out_cols = ["path"] + spec.names
     extras = [c for c in extra_cols if c in files.columns]
     if not locs:

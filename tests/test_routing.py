@@ -79,3 +79,19 @@ def test_specs_and_validation(spark):
         (7, "no_key"),
         (7, "unknown_preproc"),
     ]
+
+
+def test_driver_specs_follow_the_dataframe_rules(spark, data_dir):
+    from lakeload.sources.control import load_specs
+
+    sf = f"{data_dir}/sf0.01"
+    ent = spark.read.parquet(f"{sf}/entity_spec.parquet")
+    att = spark.read.parquet(f"{sf}/column_spec.parquet")
+    local = load_specs(ent, att)
+    for r in table_specs(ent, att).collect():
+        s = local[r.table_id]
+        assert s.columns == tuple((c.name, c.type) for c in r.columns)
+        assert (list(s.key_cols), list(s.tracked_cols)) == (r.key_cols, r.tracked_cols)
+        assert (s.scd_type, s.header, s.delimiter, s.encoding, s.preproc) == (r.scd_type, r.header, r.delimiter, r.encoding, r.preproc)
+    problems = sorted((r.table_id, r.problem) for r in validate_specs(ent, att).collect())
+    assert problems == sorted((t, p) for t, s in local.items() for p in s.problems)
