@@ -106,10 +106,13 @@ def ingest_files(
         result = load_table(mine, spec, folder, load_ts, initial=initial_target(lake, spec))
         return spec.table_nm, folder, cut(result.log.select("path", "outcome", "rows_read", "error"))
 
-    # Target tables are independent: their loads are submitted together and
-    # Spark runs the jobs side by side.
-    with ThreadPoolExecutor(max_workers=max(1, min(MAX_PARALLEL_TABLES, len(todo)))) as pool:
+    # Target tables are independent of each other and of the raw archive:
+    # their jobs are submitted together and Spark runs them side by side.
+    with ThreadPoolExecutor(max_workers=max(1, min(MAX_PARALLEL_TABLES, len(todo) + 1))) as pool:
+        archived = pool.submit(archive_files, contents, wh.archive) if write_side_tables else None
         loaded = [x for x in pool.map(load_one, todo) if x is not None]
+        if archived is not None:
+            archived.result()
     logs = [log for _, _, log in loaded]
     tables: dict[str, str] = {name: folder for name, folder, _ in loaded}
 
@@ -155,7 +158,6 @@ def ingest_files(
     outcomes = cut(outcomes)
 
     if write_side_tables:
-        archive_files(contents, wh.archive)
         warehouse.write_load(outcomes.withColumn("run_id", F.lit(run_id)), f"{wh.load_log}/{run_id}")
         warehouse.write_load(load_report(outcomes, lake.entity).withColumn("run_id", F.lit(run_id)), f"{wh.report}/{run_id}")
     return RunResult(outcomes, tables)
