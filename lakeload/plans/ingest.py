@@ -20,8 +20,9 @@ from lakeload.operators import registry as reg
 from lakeload.operators.archive import archive_files
 from lakeload.operators.preprocess import preprocess_files
 from lakeload.operators.reports import load_report
+from lakeload.operators.routing import route_files
 from lakeload.plans.lake import DEFAULT_JOB_ID, DEFAULT_LOAD_TS, LAKE_ROOT, Lake
-from lakeload.plans.load import load_table, target_schema
+from lakeload.plans.load import empty_target, load_table, target_schema
 from lakeload.session import cut
 from lakeload.sources import warehouse
 
@@ -85,8 +86,6 @@ def ingest_files(
     per-file outcomes.  ``contents`` (path, content) defaults to the lake's
     landed files."""
     specs = lake.specs
-    from lakeload.operators.routing import route_files
-
     routed = route_files(files, lake.entity).persist()
     source = contents if contents is not None else lake.contents
     contents = source.join(routed.select("path"), "path", "left_semi")
@@ -255,8 +254,6 @@ def ingest_until_drained(lake: Lake, limit: int = 100, load_ts=DEFAULT_LOAD_TS,
 
 def table_outcomes(lake: Lake, table_id: int, load_ts=DEFAULT_LOAD_TS, wh: Warehouse | None = None) -> RunResult:
     """Ingest only the files routed to ``table_id``."""
-    from lakeload.operators.routing import route_files
-
     wh = wh or Warehouse(lake.work("warehouse"))
     routed = route_files(lake.landing, lake.entity)
     mine = routed.where(F.col("table_id") == table_id).select("path", "modification_time", "length", "location")
@@ -270,8 +267,6 @@ def table_from_files(lake: Lake, table_id: int, load_ts=DEFAULT_LOAD_TS) -> Data
     folder = result.tables.get(spec.table_nm)
     target = warehouse.read_table(lake.spark, folder) if folder else None
     if target is None:
-        from lakeload.plans.load import empty_target
-
         target = empty_target(lake.spark, spec)
     return target.select(*spec.names) if spec.scd_type == 1 else target
 
@@ -291,8 +286,6 @@ def registry_driven_run(
 ) -> DataFrame:
     """Claim registered files, find each one's landed file by key, route and
     load them, update the registry and report per claimed row."""
-    from lakeload.operators.routing import route_files
-
     wh = wh or Warehouse(lake.work("warehouse"))
     registry = lake.table("file_registry")
     claimed = cut(reg.select_batch(registry, limit, job_id, load_ts))

@@ -34,7 +34,7 @@ class Lake:
         self.spark = spark
         self.dir = tables_dir.rstrip("/")
         self._landing = landing
-        self._rows: dict[int, DataFrame] = {}
+        self._rows: dict[tuple[int, bool], DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.dir}/{name}.parquet")
@@ -85,7 +85,7 @@ class Lake:
 
     def rows(self, table_id: int, keep_corrupt: bool = False) -> DataFrame:
         """All rows of the files routed to ``table_id`` (cached per lake)."""
-        key = table_id * 2 + int(keep_corrupt)
+        key = (table_id, keep_corrupt)
         if key not in self._rows:
             rows = read_delimited(self.files_for(table_id), self.spec(table_id), keep_corrupt=keep_corrupt)
             self._rows[key] = rows.persist()

@@ -7,20 +7,16 @@ write it once, as a new complete load, and return what they wrote.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeload.functions.changes import any_differs
+
 from lakeload.operators import scd
 from lakeload.operators.quality import bad_record_counts, duplicate_keys
+from lakeload.operators.reports import approx_key_cardinality
 from lakeload.plans.lake import DEFAULT_LOAD_TS, Lake
-from lakeload.plans.load import (
-    empty_target,
-    file_id,
-    first_load,
-    load_table,
-    read_batch,
-    stamp,
-)
+from lakeload.plans.load import first_load, load_table, read_batch
 from lakeload.sources import warehouse
 from lakeload.sources.delimited import CORRUPT_COL, POS_COL, files_with_repeats
 
@@ -160,10 +156,6 @@ def film_change_summary(lake: Lake, load_ts=DEFAULT_LOAD_TS, log_dir: str | None
 
 
 def change_counts(target: DataFrame, rows: DataFrame, keys, tracked) -> DataFrame:
-    from pyspark.sql import Window
-
-    from lakeload.functions.changes import any_differs
-
     nonnull = F.lit(True)
     for k in keys:
         nonnull = nonnull & F.col(k).isNotNull()
@@ -268,18 +260,10 @@ def replay_safe_load(lake: Lake, table_id: int = REVIEW, load_ts=DEFAULT_LOAD_TS
     return result.target.select(*spec.names)
 
 
-__all__ = [
-    "file_id",
-    "empty_target",
-    "stamp",
-]
-
 
 def key_cardinality(lake: Lake, table_ids: list[int]) -> DataFrame:
     """Estimated distinct keys and exact rows per table, over every routed
     file (failing ones included), to size merges before loading."""
-    from lakeload.operators.reports import approx_key_cardinality
-
     parts = None
     for tid in table_ids:
         spec = lake.spec(tid)

@@ -8,13 +8,14 @@ Both are tiny; the specs they yield are the only rows the driver holds.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeload.functions.patterns import has_posix_class
+from lakeload.functions.patterns import POSIX_CLASS, has_posix_class
 
 # Declared type names the reader knows; any other name reads as string.
 KNOWN_TYPES = ["string", "long", "integer", "double", "date", "timestamp"]
@@ -168,12 +169,6 @@ class TableSpec:
     def schema(self) -> T.StructType:
         return T.StructType([T.StructField(n, SPARK_TYPES[t], True) for n, t in self.columns])
 
-    def with_types(self, **types: str) -> "TableSpec":
-        """A copy with some column types replaced (for callers that read a
-        column under a different declared type)."""
-        cols = tuple((n, types.get(n, t)) for n, t in self.columns)
-        return TableSpec(**{**self.__dict__, "columns": cols})
-
 
 def _type_name(data_type: str | None) -> str:
     t = (data_type or "").lower()
@@ -201,10 +196,6 @@ def load_specs(entity: DataFrame, attribute: DataFrame) -> dict[int, TableSpec]:
     """Specs for driver-side planning, built from the collected control rows
     (bounded by MAX_SPECS) with the same rules as :func:`table_specs` and
     :func:`validate_specs`, without running a distributed job for them."""
-    import re
-
-    from lakeload.functions.patterns import POSIX_CLASS
-
     ents = entity.limit(MAX_SPECS + 1).collect()
     if len(ents) > MAX_SPECS:
         raise ValueError(f"more than {MAX_SPECS} table specs")
