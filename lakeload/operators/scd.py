@@ -85,14 +85,20 @@ def scd1_merge(target: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataF
     NULL key part are always inserted.  The batch must not repeat a key.
 
     One full outer join on the key: matched pairs take the batch row, target
-    rows without a match stay, batch rows without a match are inserted (NULL
-    keys never match, so they land on both sides unmatched)."""
+    rows without a match stay, batch rows without a match are inserted.
+    Rows with a NULL key part can never match, so they bypass the join
+    instead of all hashing to one task."""
     cols = list(target.columns)
-    t = target.withColumn("_in_t", F.lit(True)).alias("t")
-    b = rows.select(*cols).withColumn("_in_b", F.lit(True)).alias("b")
+    nonnull = _all_not_null(keys)
+    t = target.where(nonnull).withColumn("_in_t", F.lit(True)).alias("t")
+    b = rows.select(*cols).where(nonnull).withColumn("_in_b", F.lit(True)).alias("b")
     j = t.join(b, _keys_equal("t", "b", keys), "full")
     from_batch = F.col("b._in_b").isNotNull()
-    return j.select(*[F.when(from_batch, F.col(f"b.{c}")).otherwise(F.col(f"t.{c}")).alias(c) for c in cols])
+    merged = j.select(*[F.when(from_batch, F.col(f"b.{c}")).otherwise(F.col(f"t.{c}")).alias(c) for c in cols])
+    return (
+        merged.unionByName(target.where(~nonnull).select(*cols))
+        .unionByName(rows.select(*cols).where(~nonnull))
+    )
 
 
 def _closed_and_current(target: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -102,11 +108,13 @@ def _closed_and_current(target: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def scd2_expire(target: DataFrame, rows: DataFrame, keys: Sequence[str], tracked: Sequence[str], load_ts) -> DataFrame:
     """Close current rows whose key has a batch row differing in a tracked
-    column: end_date = load_ts, is_current = false.  Nothing is inserted."""
+    column: end_date = load_ts, is_current = false.  Nothing is inserted.
+    Closed rows and current rows with a NULL key part bypass the join."""
     closed, cur = _closed_and_current(target)
+    nonnull = _all_not_null(keys)
     cols = target.columns
-    b = rows.select(*keys, *[F.col(c).alias(f"_b_{c}") for c in tracked]).withColumn("_hit", F.lit(True))
-    j = cur.alias("t").join(b.alias("b"), _keys_equal("t", "b", keys), "left")
+    b = rows.where(nonnull).select(*keys, *[F.col(c).alias(f"_b_{c}") for c in tracked]).withColumn("_hit", F.lit(True))
+    j = cur.where(nonnull).alias("t").join(b.alias("b"), _keys_equal("t", "b", keys), "left")
     change = F.col("b._hit").isNotNull() & any_differs(
         [F.col(f"t.{c}") for c in tracked], [F.col(f"b._b_{c}") for c in tracked]
     )
@@ -118,33 +126,40 @@ def scd2_expire(target: DataFrame, rows: DataFrame, keys: Sequence[str], tracked
             out.append(F.when(change, F.lit(False)).otherwise(F.col("t.is_current")).alias(c))
         else:
             out.append(F.col(f"t.{c}").alias(c))
-    return closed.unionByName(j.select(*out))
+    return closed.unionByName(cur.where(~nonnull)).unionByName(j.select(*out))
 
 
 def scd2_insert(target: DataFrame, rows: DataFrame, keys: Sequence[str], load_ts) -> DataFrame:
     """Append, as current, batch rows whose key is NULL or has no current row
     in ``target``."""
-    cur_keys = target.where(F.coalesce(F.col("is_current"), F.lit(False))).select(*keys)
-    fresh = rows.alias("n").join(cur_keys.alias("k"), _keys_equal("n", "k", keys), "left_anti")
-    return target.unionByName(add_scd2_columns(fresh.select(*_data_cols(target)), load_ts))
+    nonnull = _all_not_null(keys)
+    cur_keys = target.where(F.coalesce(F.col("is_current"), F.lit(False)) & nonnull).select(*keys)
+    fresh = rows.where(nonnull).alias("n").join(cur_keys.alias("k"), _keys_equal("n", "k", keys), "left_anti")
+    data = _data_cols(target)
+    fresh = fresh.select(*data).unionByName(rows.where(~nonnull).select(*data))
+    return target.unionByName(add_scd2_columns(fresh, load_ts))
 
 
 def scd2_merge(target: DataFrame, rows: DataFrame, keys: Sequence[str], tracked: Sequence[str], load_ts) -> DataFrame:
     """Expire then insert, in one plan and at one instant.
 
     A batch row is inserted when its key is NULL or no current row of that
-    key survives, i.e. no current row has the same tracked values.  Both
-    joins partition the current rows by key, so the shuffle is shared."""
+    key survives, i.e. no current row has the same tracked values.  This is
+    the join form of the merge; :func:`merge_batches` does the same work
+    with one shuffle and no join."""
     expired = scd2_expire(target, rows, keys, tracked, load_ts)
     _, cur = _closed_and_current(target)
-    survivors = cur.select(*keys, *[F.col(c).alias(f"_t_{c}") for c in tracked])
-    fresh = rows.alias("n").join(
+    nonnull = _all_not_null(keys)
+    survivors = cur.where(nonnull).select(*keys, *[F.col(c).alias(f"_t_{c}") for c in tracked])
+    fresh = rows.where(nonnull).alias("n").join(
         survivors.alias("s"),
         _keys_equal("n", "s", keys)
         & same_values([F.col(f"n.{c}") for c in tracked], [F.col(f"s._t_{c}") for c in tracked]),
         "left_anti",
     )
-    return expired.unionByName(add_scd2_columns(fresh.select(*_data_cols(target)), load_ts))
+    data = _data_cols(target)
+    fresh = fresh.select(*data).unionByName(rows.where(~nonnull).select(*data))
+    return expired.unionByName(add_scd2_columns(fresh, load_ts))
 
 
 def merge_batches(
