@@ -49,9 +49,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a shared folder for work files"
-        )
+        sc = spark.sparkContext
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for work files")
+        # Local mode: every executor runs on this machine, so a fresh
+        # folder here is shared by all of them.
+        import tempfile
+
+        root = tempfile.mkdtemp(prefix="run-")
+        sc.setCheckpointDir(root)
+        root = sc.getCheckpointDir() or root
     return root.rstrip("/")
 
 
