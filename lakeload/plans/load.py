@@ -66,13 +66,41 @@ class Batch:
     log: DataFrame  # LOG_SCHEMA
 
 
-def read_batch(files: DataFrame, spec: TableSpec, load_ts, multi_line: bool = True, offset: int = 0) -> Batch:
+ON_DUPLICATE = ("error", "keep_last")
+
+
+def read_batch(
+    files: DataFrame,
+    spec: TableSpec,
+    load_ts,
+    multi_line: bool = True,
+    offset: int = 0,
+    on_duplicate: str = "error",
+) -> Batch:
     """Read ``files`` under ``spec``; order and stamp the loadable ones.
-    The n-th loadable file (from ``offset``) is stamped load_ts + n µs."""
+    The n-th loadable file (from ``offset``) is stamped load_ts + n µs.
+
+    A file that repeats a non-NULL key fails with ``on_duplicate='error'``
+    (the default: a MERGE could not apply it).  With ``'keep_last'`` it
+    loads, keeping each key's last record in file order."""
+    if on_duplicate not in ON_DUPLICATE:
+        raise ValueError(f"on_duplicate must be one of {ON_DUPLICATE}")
     spark = files.sparkSession
     if "length" not in files.columns:
         files = files.withColumn("length", F.lit(None).cast("long"))
     rows = read_delimited(files, spec, multi_line=multi_line, extra_cols=("modification_time",))
+    if on_duplicate == "keep_last":
+        nonnull = F.lit(True)
+        for k in spec.key_cols:
+            nonnull = nonnull & F.col(k).isNotNull()
+        cols = rows.columns
+        last = (
+            rows.where(nonnull)
+            .groupBy("path", *spec.key_cols)
+            .agg(F.max_by(F.struct(*cols), F.col(POS_COL)).alias("_r"))
+            .select("_r.*")
+        )
+        rows = last.select(*cols).unionByName(rows.where(~nonnull).select(*cols))
     rows = rows.persist()
     counts = rows.groupBy("path").agg(F.count("*").alias("rows_read"))
     bad = files_with_repeats(rows, spec.key_cols).withColumn("_repeat", F.lit(True))
@@ -126,6 +154,7 @@ def load_table(
     load_ts,
     initial: DataFrame | None = None,
     multi_line: bool = True,
+    on_duplicate: str = "error",
 ) -> LoadResult:
     """Load ``files`` (a listing routed to ``spec``) into the table at
     ``table_dir``: create it if missing (from ``initial`` or empty), skip
@@ -138,7 +167,7 @@ def load_table(
     applied = warehouse.applied_files(spark, table_dir)
     todo = files if applied is None else files.join(applied, "file_id", "left_anti")
     done = 0 if applied is None else applied.count()
-    batch = read_batch(todo, spec, load_ts, multi_line, offset=done)
+    batch = read_batch(todo, spec, load_ts, multi_line, offset=done, on_duplicate=on_duplicate)
     start = existing if existing is not None else (initial if initial is not None else empty_target(spark, spec))
     loaded_ids = (
         todo.join(batch.log.where(F.col("outcome") == "loaded").select("path"), "path").select("file_id").distinct()
