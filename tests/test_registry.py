@@ -65,3 +65,10 @@ def test_integrity_counts(spark):
     )
     got = sorted(tuple(x) for x in scd2_integrity(h, ["film_id"]).collect())
     assert got == [(2, 2, 1, 1, 0, 1), (3, 2, 0, 2, 1, 0)]
+
+
+def test_integrity_does_not_depend_on_buckets(spark, data_dir):
+    h = spark.read.parquet(f"{data_dir}/sf0.01/film_history.parquet")
+    fine = sorted(tuple(x) for x in scd2_integrity(h, ["film_id"], bucket_seconds=1).collect())
+    coarse = sorted(tuple(x) for x in scd2_integrity(h, ["film_id"], bucket_seconds=10**9).collect())
+    assert fine == coarse and len(fine) > 0
