@@ -329,7 +329,7 @@ def full_lake_refresh(lake: Lake, limit: int = 100, load_ts=DEFAULT_LOAD_TS, job
     purge the registry.  Returns the per-table summary."""
     wh = Warehouse(lake.work("refresh"))
     registry = lake.table("file_registry")
-    fresh = reg.new_registrations(lake.table("file_messages"), registry, job_id)
+    fresh = reg.new_registrations(lake.messages, registry, job_id)
     registered = registry.withColumn("id", F.col("id").cast("string")).unionByName(fresh)
     warehouse.write_load(registered, wh.registry)
     summary = ingest_until_drained(lake, limit=limit, load_ts=load_ts, wh=wh)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeload.operators.routing import route_files
-from lakeload.session import configure, work_dir
+from lakeload.session import configure, spread, work_dir
 from lakeload.sources.control import TableSpec, load_specs
 from lakeload.sources.delimited import read_delimited
 
@@ -39,6 +39,11 @@ class Lake:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.dir}/{name}.parquet")
 
+    @cached_property
+    def messages(self) -> DataFrame:
+        """Queue deliveries, spread over the cores for parsing."""
+        return spread(self.table("file_messages"))
+
     @cached_property
     def entity(self) -> DataFrame:
         return self.table("entity_spec")
@@ -69,10 +74,11 @@ class Lake:
         listed = self.table("landed_files").select("path", "modification_time", "length")
         return listed.withColumn("location", F.col("path"))
 
-    @property
+    @cached_property
     def contents(self) -> DataFrame:
-        """Landed files with their bytes."""
-        return self.table("landed_files")
+        """Landed files with their bytes, spread over the cores so archives
+        and workbooks are unpacked in parallel."""
+        return spread(self.table("landed_files"))
 
     @cached_property
     def routed(self) -> DataFrame:

@@ -40,13 +40,13 @@ def validate_specs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_file_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return events.parse_file_events(Lake(spark, tables_dir).table("file_messages"))
+    return events.parse_file_events(Lake(spark, tables_dir).messages)
 
 
 def malformed_messages(spark: SparkSession, tables_dir: str, dead_letter_dir: str | None = None) -> DataFrame:
     """Flag unusable deliveries and keep them in a dead-letter table."""
     lake = Lake(spark, tables_dir)
-    msgs = lake.table("file_messages")
+    msgs = lake.messages
     bad = events.malformed_messages(msgs)
     folder = dead_letter_dir or lake.work("dead-letter")
     loc = warehouse.write_load(
@@ -61,11 +61,11 @@ def file_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def delivery_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.delivery_lag(Lake(spark, tables_dir).table("file_messages"))
+    return reports.delivery_lag(Lake(spark, tables_dir).messages)
 
 
 def hot_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.hot_keys(Lake(spark, tables_dir).table("file_messages"))
+    return reports.hot_keys(Lake(spark, tables_dir).messages)
 
 
 # -- registry -------------------------------------------------------------
@@ -77,7 +77,7 @@ def register_messages(
     """New registry rows for every distinct file event not yet registered,
     appended to a registry table; malformed deliveries go to dead letters."""
     lake = Lake(spark, tables_dir)
-    msgs = lake.table("file_messages")
+    msgs = lake.messages
     fresh = reg.new_registrations(msgs, lake.table("file_registry"), job_id)
     folder = registry_dir or lake.work("registry-additions")
     loc = warehouse.write_load(fresh, folder)
@@ -95,7 +95,7 @@ def register_files(
     current = warehouse.read_table(spark, folder)
     if current is None:
         current = lake.table("file_registry")
-    updated = reg.register_files(current, lake.table("file_messages"), job_id)
+    updated = reg.register_files(current, lake.messages, job_id)
     loc = warehouse.write_load(updated, folder)
     return spark.read.parquet(f"{loc}/data").select("bucket", "key_path", "created", "state", "job_id")
 

@@ -38,6 +38,16 @@ def cut(df):
     return spark.read.parquet(path)
 
 
+def spread(df):
+    """Spread rows over the cluster's cores before CPU-heavy per-row work
+    (JSON parsing) when the scan gave fewer partitions than that; a scan
+    with enough splits is left as it is, with no extra shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
