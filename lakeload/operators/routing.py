@@ -8,6 +8,7 @@ regular expression is compiled once per task instead of once per row.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,8 +17,6 @@ from pyspark.sql import functions as F
 from lakeload.functions.names import archive_name, base_name, day_folder
 from lakeload.functions.patterns import POSIX_CLASS
 
-import re
-
 MAX_RULES = 10_000
 
 
@@ -131,3 +130,38 @@ def pattern_overlaps(files: DataFrame, entity: DataFrame) -> DataFrame:
         F.explode(F.slice("ids", F.col("i") + 2, F.lit(len(rules) or 1))).alias("table_id_b"),
     )
     return pairs.groupBy("table_id_a", "table_id_b").agg(F.count("*").alias("files"))
+
+
+def pattern_coverage(files: DataFrame, entity: DataFrame) -> DataFrame:
+    """Per routing rule: files its pattern matches, files it wins, and files
+    it loses to a lower table_id.  Rules that match nothing (including
+    POSIX-class patterns) report zeros, so dead or shadowed specs stand
+    out.  One pass over the listing: each file contributes one flag per
+    rule, bounded by the number of rules."""
+    spark = files.sparkSession
+    rules = load_rules(entity)
+    live = {r.table_id for r in _live_rules(spark, rules)}
+    fname = base_name(F.col("path"))
+    flags = []
+    for r in rules:
+        if r.table_id in live:
+            flags.append(F.struct(F.lit(r.table_id).alias("table_id"), _match(fname, r).alias("m")))
+    if not flags:
+        counts = spark.createDataFrame([], "table_id int, matched bigint, routed bigint")
+    else:
+        per_file = files.select(F.array(*flags).alias("_f"))
+        per_file = per_file.select(
+            "_f", F.array_min(F.transform(F.filter("_f", lambda x: x["m"]), lambda x: x["table_id"])).alias("_win")
+        )
+        exploded = per_file.select(F.explode("_f").alias("x"), "_win").where(F.col("x.m"))
+        counts = exploded.groupBy(F.col("x.table_id").alias("table_id")).agg(
+            F.count("*").alias("matched"), F.count_if(F.col("x.table_id") == F.col("_win")).alias("routed")
+        )
+    names = spark.createDataFrame([(r.table_id, r.table_nm) for r in rules], "table_id int, table_nm string")
+    return names.join(counts, "table_id", "left").select(
+        "table_id",
+        "table_nm",
+        F.coalesce("matched", F.lit(0)).cast("long").alias("matched"),
+        F.coalesce("routed", F.lit(0)).cast("long").alias("routed"),
+        (F.coalesce("matched", F.lit(0)) - F.coalesce("routed", F.lit(0))).cast("long").alias("shadowed"),
+    )

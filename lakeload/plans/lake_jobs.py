@@ -196,3 +196,8 @@ def scd2_as_of(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> Dat
 
 def scd2_integrity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scd2_integrity(Lake(spark, tables_dir).table("film_history"), FILM_KEY)
+
+
+def pattern_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lake = Lake(spark, tables_dir)
+    return routing.pattern_coverage(lake.landing, lake.entity)
