@@ -40,9 +40,19 @@ def event_id() -> F.Column:
     )
 
 
+def registered_events(registry: DataFrame) -> DataFrame:
+    """(bucket, key_path, created) of registered file events, at the
+    millisecond precision that event times carry, so an event already in the
+    registry matches it even when the stored time has more digits."""
+    return registry.select(
+        "bucket", "key_path", F.date_trunc("millisecond", F.col("created")).alias("created")
+    ).distinct()
+
+
 def new_registrations(messages: DataFrame, registry: DataFrame | None, job_id: str) -> DataFrame:
     """One registry row per distinct (bucket, key_path, created) announced
-    by the messages and not yet in ``registry``; state Registered.
+    by the messages and not yet in ``registry`` (compared at millisecond
+    precision); state Registered.
     Redeliveries collapse; owner, region and size come from one of the
     event's deliveries.  Events without bucket, key or time are left out."""
     ev = file_attributes(parse_file_events(messages)).withColumnRenamed("event_time", "created")
@@ -51,7 +61,7 @@ def new_registrations(messages: DataFrame, registry: DataFrame | None, job_id: s
         F.min(F.struct("owner_acc", "region", F.col("size").alias("file_size"))).alias("_any"),
     )
     if registry is not None:
-        grouped = grouped.join(registry.select(*EVENT_KEY).distinct(), EVENT_KEY, "left_anti")
+        grouped = grouped.join(registered_events(registry), EVENT_KEY, "left_anti")
     return grouped.select(
         event_id().alias("id"),
         F.col("_any.owner_acc").alias("owner_acc"),

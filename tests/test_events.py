@@ -58,8 +58,9 @@ def test_malformed_flagged_one_by_one(spark):
 
 
 def test_registration_collapses_redeliveries(spark):
+    # The registry keeps microseconds; events carry milliseconds.
     registry = spark.createDataFrame(
-        [("b", "land/README", datetime(2024, 1, 2, 3, 4, 5, 678000))], "bucket string, key_path string, created timestamp"
+        [("b", "land/README", datetime(2024, 1, 2, 3, 4, 5, 678123))], "bucket string, key_path string, created timestamp"
     )
     fresh = new_registrations(_messages(spark), registry, "job-1").collect()
     keys = sorted(r.key_path for r in fresh)
