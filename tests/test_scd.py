@@ -136,3 +136,64 @@ def test_one_pass_equals_sequential(spark, start, loads):
     rows = spark.createDataFrame([(*r, ts) for load, ts in zip(loads, stamps) for r in load], ROWS + ", _stamp timestamp")
     one = scd.merge_batches(initial, rows, ["id"], ["seg"], "_stamp")
     assert _rows(one) == _rows(seq)
+
+
+@settings(max_examples=10, deadline=None)
+@given(
+    start=st.lists(row, max_size=4),
+    loads=st.lists(st.lists(row, max_size=5), min_size=1, max_size=3),
+)
+def test_type1_one_pass_equals_sequential(spark, start, loads):
+    loads = [_unique_keys(b) for b in loads]
+    seq = spark.createDataFrame(start, ROWS)
+    for load in loads:
+        seq = scd.scd1_merge(seq, spark.createDataFrame(load, ROWS), ["id"])
+    rows = spark.createDataFrame(
+        [(*r, i, j) for i, load in enumerate(loads) for j, r in enumerate(load)], ROWS + ", _order long, _pos long"
+    )
+    one = scd.scd1_apply_batches(spark.createDataFrame(start, ROWS), rows, ["id"], ["_order", "_pos"])
+    assert _rows(one) == _rows(seq)
+
+
+def _classify(state, load):
+    """Brute-force change classes of one file against the target before it."""
+    out = []
+    for r in load:
+        cur = [c for c in state if c[0] == r[0] and c[5]]
+        if r[0] is None:
+            out.append("null")
+        elif not cur:
+            out.append("new")
+        elif any(c[2] != r[2] for c in cur):
+            out.append("changed")
+        else:
+            out.append("unchanged")
+    return out
+
+
+@settings(max_examples=10, deadline=None)
+@given(
+    start=st.lists(row, max_size=4),
+    loads=st.lists(st.lists(row, max_size=5), min_size=1, max_size=3),
+)
+def test_change_counts_equal_file_by_file(spark, start, loads):
+    from lakeload.plans.tables import change_counts
+
+    t0 = datetime(2023, 1, 1)
+    loads = [_unique_keys(b) for b in loads]
+    stamps = [datetime(2024, 1, i + 1) for i in range(len(loads))]
+    state_df = spark.createDataFrame([(*r, t0, None, True) for r in start], TARGET2)
+    want = {}
+    for i, (load, ts) in enumerate(zip(loads, stamps)):
+        state = [tuple(x) for x in state_df.collect()]
+        kinds = _classify(state, load)
+        want[f"f{i}"] = tuple(kinds.count(k) for k in ("new", "changed", "unchanged", "null"))
+        state_df = scd.scd2_merge(state_df, spark.createDataFrame(load, ROWS), ["id"], ["seg"], ts)
+    rows = spark.createDataFrame(
+        [(f"f{i}", *r, ts) for i, (load, ts) in enumerate(zip(loads, stamps)) for r in load],
+        "path string, " + ROWS + ", _stamp timestamp",
+    )
+    initial = spark.createDataFrame([(*r, t0, None, True) for r in start], TARGET2)
+    got = {r.path: (r.new_keys, r.changed, r.unchanged, r.null_keys) for r in change_counts(initial, rows, ["id"], ["seg"]).collect()}
+    want = {p: v for p, v in want.items() if sum(v) > 0}
+    assert got == want
