@@ -77,11 +77,12 @@ def register_messages(
     """New registry rows for every distinct file event not yet registered,
     appended to a registry table; malformed deliveries go to dead letters."""
     lake = Lake(spark, tables_dir)
-    msgs = lake.messages
+    msgs = events.with_parsed_body(lake.messages).persist()
     fresh = reg.new_registrations(msgs, lake.table("file_registry"), job_id)
     folder = registry_dir or lake.work("registry-additions")
     loc = warehouse.write_load(fresh, folder)
     warehouse.write_load(events.malformed_messages(msgs), lake.work("dead-letter"))
+    msgs.unpersist()
     return spark.read.parquet(f"{loc}/data")
 
 

@@ -56,10 +56,19 @@ def event_instant(text: Column) -> Column:
     return F.date_trunc("millisecond", F.try_to_timestamp(text))
 
 
-def _parsed(messages: DataFrame, body_col: str) -> DataFrame:
+def with_parsed_body(messages: DataFrame, body_col: str = "body") -> DataFrame:
+    """Deliveries with their body parsed once into ``_b``; the parsers below
+    reuse it, so a job that needs both events and dead letters parses each
+    body a single time."""
+    if "_b" in messages.columns:
+        return messages
     return messages.select("*", parse_body(F.col(body_col)).alias("_b"))
 
 
+def _parsed(messages: DataFrame, body_col: str) -> DataFrame:
+    return with_parsed_body(messages, body_col)
+
+
 def _is_json(b: Column) -> Column:
     return b.isNotNull() & b["_corrupt"].isNull()
 
