@@ -34,6 +34,25 @@ def _hidden(name: F.Column) -> F.Column:
     return name.startswith(".") | name.startswith("_")
 
 
+def restage_hidden(files: DataFrame, contents: DataFrame, staging_root: str) -> DataFrame:
+    """The listing with files whose name starts with '.' or '_' copied under
+    a readable name (Spark's file sources skip such names, even by explicit
+    path), and ``location`` pointing at the copy.  Other files are untouched
+    and nothing is written when there are none."""
+    hidden = files.where(_hidden(base_name(F.col("path")))).select("path")
+    if not hidden.take(1):
+        return files
+    relative = F.concat(F.sha2(F.col("path"), 256).substr(1, 24), F.lit("/file.txt"))
+    copies = write_files(
+        contents.join(hidden, "path", "left_semi").select(relative.alias("relative"), "content"),
+        staging_root,
+    )
+    copied = hidden.select("path", relative.alias("relative")).join(copies, "relative").select(
+        "path", F.col("location").alias("_copy")
+    )
+    return files.join(copied, "path", "left").withColumn("location", F.coalesce("_copy", "location")).drop("_copy")
+
+
 def preprocess_files(
     routed: DataFrame, contents: DataFrame, staging_root: str, specs: dict[int, TableSpec]
 ) -> Prepared:
@@ -49,18 +68,8 @@ def preprocess_files(
     unknown = r.where(~F.coalesce(step.isin(PREPROC_STEPS), F.lit(False)))
 
     # Pass-through; hidden names are copied under a readable name.
-    hidden = na.where(_hidden(base_name(F.col("path"))))
-    copies = write_files(
-        contents.join(hidden.select("path"), "path", "left_semi").select(
-            F.concat(F.sha2("path", 256).substr(1, 24), F.lit("/file.txt")).alias("relative"), "content", "path"
-        ),
-        f"{staging_root}/copies",
-    )
-    copied = hidden.select("path", F.concat(F.sha2("path", 256).substr(1, 24), F.lit("/file.txt")).alias("relative")).join(
-        copies, "relative"
-    )
-    na_staged = na.join(copied.select("path", F.col("location").alias("_copy")), "path", "left").select(
-        "path", "table_id", F.coalesce("_copy", "location").alias("location"), "modification_time", "length"
+    na_staged = restage_hidden(na, contents, f"{staging_root}/copies").select(
+        "path", "table_id", "location", "modification_time", "length"
     )
     na_status = na.select("path", "preproc", F.lit("Ready").alias("state"), F.lit(1).alias("staged"), F.lit(None).cast("string").alias("error"))
 

@@ -35,6 +35,7 @@ class Lake:
         self.dir = tables_dir.rstrip("/")
         self._landing = landing
         self._rows: dict[tuple[int, bool], DataFrame] = {}
+        self._restaged: dict[int, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.dir}/{name}.parquet")
@@ -85,9 +86,16 @@ class Lake:
         return route_files(self.landing, self.entity)
 
     def files_for(self, table_id: int) -> DataFrame:
-        return self.routed.where(F.col("table_id") == table_id).drop(
+        """Landed files routed to ``table_id``; a hidden name is read from a
+        staged copy, since Spark's file sources skip it."""
+        from lakeload.operators.preprocess import restage_hidden
+
+        files = self.routed.where(F.col("table_id") == table_id).drop(
             "file_name", "table_id", "table_nm", "preproc", "n_matches"
         )
+        if table_id not in self._restaged:
+            self._restaged[table_id] = restage_hidden(files, self.contents, self.work("copies")).persist()
+        return self._restaged[table_id]
 
     def rows(self, table_id: int, keep_corrupt: bool = False) -> DataFrame:
         """All rows of the files routed to ``table_id`` (cached per lake)."""
