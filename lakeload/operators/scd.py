@@ -84,19 +84,25 @@ def scd1_merge(target: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataF
     batch row, new keys are inserted, absent keys stay.  Batch rows with a
     NULL key part are always inserted.  The batch must not repeat a key.
 
-    One full outer join on the key: matched pairs take the batch row, target
-    rows without a match stay, batch rows without a match are inserted.
-    Rows with a NULL key part can never match, so they bypass the join
-    instead of all hashing to one task."""
+    Target rows take the batch row through a left outer join, whose skewed
+    target side adaptive execution can split; new keys come from an anti
+    join against the target's distinct keys (pre-aggregated, so a key held
+    by many target rows is one row there).  Rows with a NULL key part can
+    never match, so they bypass both joins."""
     cols = list(target.columns)
     nonnull = _all_not_null(keys)
-    t = target.where(nonnull).withColumn("_in_t", F.lit(True)).alias("t")
-    b = rows.select(*cols).where(nonnull).withColumn("_in_b", F.lit(True)).alias("b")
-    j = t.join(b, _keys_equal("t", "b", keys), "full")
-    from_batch = F.col("b._in_b").isNotNull()
-    merged = j.select(*[F.when(from_batch, F.col(f"b.{c}")).otherwise(F.col(f"t.{c}")).alias(c) for c in cols])
+    batch = rows.select(*cols).where(nonnull)
+    t = target.where(nonnull).alias("t")
+    b = batch.withColumn("_in_b", F.lit(True)).alias("b")
+    hit = F.col("b._in_b").isNotNull()
+    replaced = t.join(b, _keys_equal("t", "b", keys), "left").select(
+        *[F.when(hit, F.col(f"b.{c}")).otherwise(F.col(f"t.{c}")).alias(c) for c in cols]
+    )
+    known = target.where(nonnull).select(*keys).distinct()
+    inserted = batch.alias("n").join(known.alias("k"), _keys_equal("n", "k", keys), "left_anti")
     return (
-        merged.unionByName(target.where(~nonnull).select(*cols))
+        replaced.unionByName(inserted)
+        .unionByName(target.where(~nonnull).select(*cols))
         .unionByName(rows.select(*cols).where(~nonnull))
     )
 
