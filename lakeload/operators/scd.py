@@ -189,26 +189,30 @@ def merge_batches(
     survives the first batch row when their tracked values are equal; the
     first batch row opens a version when no current row survives it.  A
     current row closes at the first batch row that differs from it: the
-    first one, or else the first later version.  So the merge is one
-    shuffle of current rows and batch rows by key and no join; the window
-    length of a key is its current rows plus its batches.  Closed history
-    and NULL keys bypass the shuffle."""
+    first one, or else the first later version.
+
+    Current rows with equal tracked values always close together, so they
+    enter the window once per (key, tracked values); each current row then
+    takes its group's close time through a left join on key and tracked
+    values, whose skewed side adaptive execution can split.  The window of
+    a key thus holds its distinct current values plus one row per batch,
+    however many duplicate current rows it has.  Closed history and NULL
+    keys bypass the shuffles."""
     data = _data_cols(target)
     cols = target.columns
     closed, cur = _closed_and_current(target)
     nonnull = _all_not_null(keys)
     no_ts = F.lit(None).cast("timestamp")
-    seq = cur.where(nonnull).select(
-        *data, "effective_date", "end_date", "is_current", no_ts.alias("_s"), F.lit(False).alias("_b")
-    ).unionByName(
+    # Current rows with equal tracked values close together, so the window
+    # sees one row per (key, tracked values); each current row takes its
+    # group's outcome afterwards.
+    groups = cur.where(nonnull).select(*keys, *tracked).distinct()
+    seq = groups.select(*keys, *tracked, no_ts.alias("_s"), F.lit(False).alias("_b")).unionByName(
         rows.where(nonnull).select(
-            *data,
-            no_ts.alias("effective_date"),
-            no_ts.alias("end_date"),
-            F.lit(None).cast("boolean").alias("is_current"),
-            F.col(stamp_col).cast("timestamp").alias("_s"),
-            F.lit(True).alias("_b"),
-        )
+            *keys, *tracked, F.col(stamp_col).cast("timestamp").alias("_s"), F.lit(True).alias("_b"),
+            F.struct(*data).alias("_row"),
+        ),
+        allowMissingColumns=True,
     )
     w = Window.partitionBy(*keys).orderBy("_b", "_s")
     after = w.rowsBetween(1, Window.unboundedFollowing)
@@ -241,17 +245,29 @@ def merge_batches(
     )
     close_at = F.when(F.col("_b1").isNull(), no_ts).when(~F.col("_surv"), F.col("_b1")["s"]).otherwise(F.col("_next"))
     opened = F.col("_b") & (((F.col("_bn") == 1) & (F.col("_any_surv") == 0)) | F.col("_later_new"))
-    out = seq.where(~F.col("_b") | opened).select(
-        *data,
-        F.when(F.col("_b"), F.col("_s")).otherwise(F.col("effective_date")).alias("effective_date"),
-        F.when(F.col("_b"), F.col("_next"))
-        .otherwise(F.coalesce(close_at, F.col("end_date")))
-        .alias("end_date"),
-        F.when(F.col("_b"), F.col("_next").isNull())
-        .when(close_at.isNotNull(), F.lit(False))
-        .otherwise(F.col("is_current"))
-        .alias("is_current"),
+    new_rows = seq.where(opened).select(
+        "_row.*",
+        F.col("_s").alias("effective_date"),
+        F.col("_next").alias("end_date"),
+        F.col("_next").isNull().alias("is_current"),
+    )
+    # Group rows carry no batch row; testing that keeps ``_row`` in this
+    # branch's input, so both branches read the same shuffle.
+    shut = seq.where(~F.col("_b") & F.col("_row").isNull() & close_at.isNotNull()).select(
+        *keys, *[F.col(c).alias(f"_g_{c}") for c in tracked], close_at.alias("_close")
+    )
+    # Left join on the key and the tracked values (NULL-safe): the current
+    # rows are the preserved side, which adaptive execution can split.
+    match = _keys_equal("t", "g", keys)
+    for c in tracked:
+        match = match & F.col(f"t.{c}").eqNullSafe(F.col(f"g._g_{c}"))
+    cur_out = cur.where(nonnull).alias("t").join(shut.alias("g"), match, "left").select(
+        *[F.col(f"t.{c}").alias(c) for c in data],
+        F.col("t.effective_date").alias("effective_date"),
+        F.coalesce(F.col("g._close"), F.col("t.end_date")).alias("end_date"),
+        F.when(F.col("g._close").isNotNull(), F.lit(False)).otherwise(F.col("t.is_current")).alias("is_current"),
     )
+    out = cur_out.unionByName(new_rows.select(*cols))
     null_cur = cur.where(~nonnull)
     null_rows = rows.where(~nonnull).select(
         *data,

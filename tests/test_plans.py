@@ -1,5 +1,5 @@
-"""Physical plans: routing adds no shuffle or join, merges run no Python,
-and the one-pass type 2 merge shuffles once."""
+"""Physical plans: routing adds no shuffle or join, merges run no Python
+and form no pairs, and the one-pass type 2 merge shares its window input."""
 
 from datetime import datetime
 
@@ -22,17 +22,21 @@ def test_routing_is_a_projection(spark):
     assert "Exchange" not in plan and "Join" not in plan and "NestedLoop" not in plan
 
 
-def test_merges_run_no_python_and_one_pass_shuffles_once(spark):
+def test_merges_run_no_python_and_form_no_pairs(spark):
     rows = "id bigint, name string, seg string"
     target = spark.createDataFrame(
         [(1, "a", "X", datetime(2024, 1, 1), None, True)], rows + ", effective_date timestamp, end_date timestamp, is_current boolean"
     )
     batch = spark.createDataFrame([(1, "a", "Y", datetime(2024, 2, 1)), (2, "b", "X", datetime(2024, 3, 1))], rows + ", _stamp timestamp")
-    one_pass = _plan(scd.merge_batches(target, batch, ["id"], ["seg"], "_stamp"))
-    assert not any(n in one_pass for n in PYTHON_NODES)
-    assert one_pass.count("Exchange hashpartitioning") == 1 and "Join" not in one_pass
+    one_pass = scd.merge_batches(target, batch, ["id"], ["seg"], "_stamp")
+    one_pass.collect()
+    plan = _plan(one_pass)
+    assert not any(n in plan for n in PYTHON_NODES)
+    assert "NestedLoop" not in plan and "Cartesian" not in plan
+    assert "ReusedExchange" in plan
     for df in (
         scd.scd2_merge(target, batch.drop("_stamp"), ["id"], ["seg"], datetime(2024, 2, 1)),
         scd.scd1_merge(target.drop("effective_date", "end_date", "is_current"), batch.drop("_stamp"), ["id"]),
     ):
-        assert not any(n in _plan(df) for n in PYTHON_NODES)
+        p = _plan(df)
+        assert not any(n in p for n in PYTHON_NODES) and "NestedLoop" not in p and "Cartesian" not in p
