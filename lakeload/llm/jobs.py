@@ -12,7 +12,7 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeload.llm import exact_dedup, packing, records, token_counts
+from lakeload.llm import exact_dedup, packing, records, simhash, token_counts
 from lakeload.llm.common import prepare, read_table
 
 
@@ -53,3 +53,8 @@ def _packed(docs: DataFrame) -> DataFrame:
 def equal_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents with equal text, and which one of each stays."""
     return exact_dedup.equal_texts(read_table(prepare(spark), folder, "documents"))
+
+
+def near_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Components of documents whose SimHash fingerprints are within 3 bits."""
+    return simhash.near_duplicates(read_table(prepare(spark), folder, "documents"), shingle=3, distance=3)
