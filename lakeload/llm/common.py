@@ -40,5 +40,14 @@ def words(text: str) -> list[bytes]:
     return text.encode("utf-8", "surrogatepass").lower().split()
 
 
+_WORD_BYTES = bytes(b if b > 0x7F or chr(b).isalnum() else 0x20 for b in range(256)).lower()
+
+
+def bare_words(text: str) -> list[bytes]:
+    """Runs of ASCII letters, digits and all non-ASCII characters, with A-Z
+    (only) in lower case."""
+    return text.encode("utf-8", "surrogatepass").translate(_WORD_BYTES).split()
+
+
 def table(schema: pa.Schema, *columns) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)

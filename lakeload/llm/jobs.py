@@ -12,8 +12,8 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeload.llm import exact_dedup, packing, records, simhash, token_counts
-from lakeload.llm.common import prepare, read_table
+from lakeload.llm import contamination, exact_dedup, packing, records, simhash, token_counts, toxicity
+from lakeload.llm.common import id_fold, prepare, read_table
 
 
 def tokenizer_file(name: str) -> bytes:
@@ -58,3 +58,38 @@ def equal_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Components of documents whose SimHash fingerprints are within 3 bits."""
     return simhash.near_duplicates(read_table(prepare(spark), folder, "documents"), shingle=3, distance=3)
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document is in windows of 13 words of benchmark items."""
+    blocks = contamination.write_index(read_table(prepare(spark), folder, "benchmark"), size=13)
+    docs = read_table(spark, folder, "documents")
+    found = docs.select("doc_id", contamination.contamination(docs["text"], blocks).alias("found"))
+    c = F.col("found")
+    return found.select(
+        "doc_id",
+        c["n_words"].alias("n_words"),
+        contamination.hit_words(c).alias("n_hit"),
+        F.size(c["items"]).cast("long").alias("n_items"),
+        F.sha2(F.array_join(c["items"], ",").cast("binary"), 256).alias("items_sha256"),
+        contamination.is_contaminated(c).alias("contaminated"),
+    )
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.Model:
+    """Learned from two thirds of the labels; the rest measures it."""
+    labels = read_table(spark, folder, "labels").where(id_fold(F.col("doc_id"), 3) != 1)
+    return toxicity.fit(read_table(spark, folder, "documents"), labels.select("doc_id", F.col("toxic").alias("label")))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, with its toxic passages."""
+    docs = read_table(prepare(spark), folder, "documents")
+    found = docs.select("doc_id", toxicity.toxicity(docs["text"], toxicity_model(spark, folder)).alias("t"))
+    return found.select(
+        "doc_id",
+        (id_fold(F.col("doc_id"), 3) == 1).alias("held_out"),
+        F.col("t.score").alias("score"),
+        (F.col("t.score") >= 0.7).cast("int").alias("predicted"),
+        F.col("t.passages").alias("passages"),
+    )
