@@ -29,12 +29,15 @@ def lower_ascii(text: Column) -> Column:
     return F.when(plain, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
 
 
-def _ambiguous(chunks: DataFrame) -> DataFrame:
-    """Chunks whose identifier also stands for another text, numbered."""
+def _ambiguous(chunks: DataFrame) -> DataFrame | None:
+    """Chunks whose identifier also stands for another text, numbered; None
+    when every identifier is unique, so that chunks travel only once."""
     distinct = chunks.select("id", "chunk").distinct()
-    shared = distinct.groupBy("id").agg(F.count("*").alias("n")).where("n > 1").select("id")
+    shared = cut(distinct.groupBy("id").agg(F.count("*").alias("n")).where("n > 1").select("id"))
+    if shared.isEmpty():
+        return None
     texts = distinct.join(shared, "id").groupBy("id").agg(F.sort_array(F.collect_list("chunk")).alias("texts"))
-    return texts.select("id", F.posexplode("texts").alias("variant", "chunk"))
+    return cut(texts.select("id", F.posexplode("texts").alias("variant", "chunk")))
 
 
 def equal_texts(docs: DataFrame, identify: Callable[[Column], Column] = F.xxhash64) -> DataFrame:
@@ -56,8 +59,8 @@ def equal_texts(docs: DataFrame, identify: Callable[[Column], Column] = F.xxhash
     )
     pieces = split.select("doc_id", "text", F.posexplode("chunks").alias("pos", "chunk"))
     pieces = pieces.withColumn("id", identify(F.col("chunk")))
-    ambiguous = cut(_ambiguous(pieces))
-    if ambiguous.isEmpty():
+    ambiguous = _ambiguous(pieces)
+    if ambiguous is None:
         recipes = recipes.withColumn("variants", F.lit(""))
     else:
         sha = F.sha2(F.col("text").cast("binary"), 256).alias("text_sha256")
