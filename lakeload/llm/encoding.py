@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 import re
 from array import array
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -130,3 +131,10 @@ class TextEncoder:
         ids = dict(zip(new, self._library(new)))
         rest = (ids[p] if p in ids else known[p[1:]] for p in pieces[1:])
         return self._library(pieces[:1])[0] + b"".join(rest)
+
+
+@lru_cache(maxsize=1)
+def encoder_of(spec: str) -> TextEncoder:
+    """The encoder of a tokenizer, kept with its cache between the tasks of a
+    Python worker."""
+    return TextEncoder(spec)

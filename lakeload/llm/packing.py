@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeload.llm.common import table, text_of
-from lakeload.llm.encoding import TextEncoder
+from lakeload.llm.encoding import encoder_of
 from lakeload.session import cut
 
 CAPACITY = 4096
@@ -37,7 +37,7 @@ def _pieces(spec, end_id: int | None, capacity: int):
     )
 
     def encode(batches):
-        encoder = TextEncoder(spec.value)
+        encoder = encoder_of(spec.value)
         end = b"" if end_id is None else np.array([end_id], "<u4").tobytes()
         row = TaskContext.get().partitionId() << 40
         for batch in batches:

@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeload.llm.common import table, text_of
-from lakeload.llm.encoding import TextEncoder
+from lakeload.llm.encoding import encoder_of
 from lakeload.session import work_dir
 from lakeload.sources.files import split_uri
 
@@ -58,7 +58,7 @@ def unframe(data: memoryview, at: int) -> tuple[memoryview, int]:
 
 def _writer(folder: str, spec, end_id: int | None):
     def write(batches):
-        encoder = TextEncoder(spec.value)
+        encoder = encoder_of(spec.value)
         end = b"" if end_id is None else np.array([end_id], encoder.dtype).tobytes()
         fs, base = split_uri(folder)
         fs.create_dir(base, recursive=True)

@@ -12,6 +12,7 @@ cache, since most pieces of a text have been met before.
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -119,11 +120,17 @@ def _split_loose(text: str) -> list[str]:
     return [p[1:] for p in re.findall(" +[^ ]*", " " + text)]
 
 
+@lru_cache(maxsize=1)
+def counter_of(model: bytes) -> TokenCounter:
+    """The counter of a model, kept between the tasks of a Python worker."""
+    return TokenCounter(model)
+
+
 def _counter(model, limit: int):
     schema = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_tokens", pa.int64()), ("over_limit", pa.bool_())])
 
     def count(batches):
-        counter = TokenCounter(model.value)
+        counter = counter_of(model.value)
         for batch in batches:
             texts = batch.column("text").to_pylist()
             n = counter.count(texts)
