@@ -12,7 +12,7 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeload.llm import contamination, exact_dedup, packing, records, simhash, token_counts, toxicity
+from lakeload.llm import contamination, exact_dedup, language_model, packing, passages, records, simhash, token_counts, toxicity, urls
 from lakeload.llm.common import id_fold, prepare, read_table
 
 
@@ -41,10 +41,11 @@ def token_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Place every document's tokens in training sequences of 4096 tokens."""
-    return _packed(read_table(prepare(spark), folder, "documents"))
+    return pack_documents(read_table(prepare(spark), folder, "documents"))
 
 
-def _packed(docs: DataFrame) -> DataFrame:
+def pack_documents(docs: DataFrame) -> DataFrame:
+    """Place of every piece of the documents in sequences of 4096 tokens."""
     pieces = packing.tokenise(docs, tokenizer_file("word_bpe_49k.json").decode(), end_id=1)
     slim = pieces.select("doc_id", "row", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return packing.pack(slim).drop("row")
@@ -76,10 +77,11 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def toxicity_model(spark: SparkSession, folder: str) -> toxicity.Model:
+def toxicity_model(spark: SparkSession, folder: str, docs: DataFrame | None = None) -> toxicity.Model:
     """Learned from two thirds of the labels; the rest measures it."""
+    docs = docs or read_table(spark, folder, "documents")
     labels = read_table(spark, folder, "labels").where(id_fold(F.col("doc_id"), 3) != 1)
-    return toxicity.fit(read_table(spark, folder, "documents"), labels.select("doc_id", F.col("toxic").alias("label")))
+    return toxicity.fit(docs, labels.select("doc_id", F.col("toxic").alias("label")))
 
 
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,3 +95,41 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("t.score") >= 0.7).cast("int").alias("predicted"),
         F.col("t.passages").alias("passages"),
     )
+
+
+#: Which language editions of the example sites are wanted.
+URL_RULES = [
+    urls.Rule("com", "/", "allow"),
+    urls.Rule("example.com", "/en/", "block"),
+    urls.Rule("www.example.com", "/en/", "allow"),
+    urls.Rule("net", "/es/", "block"),
+    urls.Rule("net", "/fr/", "block"),
+]
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's address is wanted, by rule or by its words."""
+    return urls.judge(read_table(prepare(spark), folder, "pages"), URL_RULES)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of every document under a model of six sevenths of them."""
+    docs = read_table(prepare(spark), folder, "documents")
+    held_out = id_fold(F.col("doc_id"), 7) == 2
+    model = language_model.train(docs.where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), language_model.score(docs["text"], model).alias("s"))
+    s = F.col("s")
+    return scored.select(
+        "doc_id",
+        "held_out",
+        s["n_tokens"].alias("n_tokens"),
+        s["n_known"].alias("n_known"),
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        s["base_score"].alias("base_score"),
+        s["score"].alias("score"),
+    )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages that several documents share, and which occurrence stays."""
+    return passages.repeated_passages(read_table(prepare(spark), folder, "documents"))

@@ -120,7 +120,7 @@ def _key_rows(batches):
 
 
 def _near(distance: int):
-    return lambda one, others: np.bitwise_count((one ^ others).view(np.uint64)) <= distance
+    return lambda one, others, about: np.bitwise_count((one ^ others).view(np.uint64)) <= distance
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
