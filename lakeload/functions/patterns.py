@@ -12,7 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A bracket that is nothing but one class, which validation reports.
 POSIX_CLASS = r"\[\[:[A-Za-z]+:\]\]"
+# A class anywhere inside a bracket, as in ``[[:digit:]_]``.
+ANY_POSIX_CLASS = r"\[[^\]]*\[:[A-Za-z]+:\]"
 
 
 def has_posix_class(pattern: Column) -> Column:

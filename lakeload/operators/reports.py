@@ -46,7 +46,7 @@ def landing_volume(files: DataFrame, entity: DataFrame) -> DataFrame:
     """Files and bytes landed per UTC day and routed table ('unrouted')."""
     routed = route_files(files, entity)
     return routed.groupBy(
-        F.to_date("modification_time").alias("day"), F.coalesce("table_nm", F.lit("unrouted")).alias("table_nm")
+        F.to_date("modification_time").alias("day"), F.when(F.col("table_id").isNull(), "unrouted").otherwise(F.col("table_nm")).alias("table_nm")
     ).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
 
 

@@ -15,9 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeload.functions.names import archive_name, base_name, day_folder
-from lakeload.functions.patterns import POSIX_CLASS
+from lakeload.functions.patterns import ANY_POSIX_CLASS
 
-MAX_RULES = 10_000
 
 
 @dataclass(frozen=True)
@@ -37,15 +36,13 @@ def _java_regex_ok(spark: SparkSession, pattern: str) -> bool:
 
 
 def load_rules(entity: DataFrame) -> list[Rule]:
-    """Entity rows as routing rules, in ascending table_id (bounded)."""
+    """Entity rows as routing rules, in ascending table_id.  Control tables are
+    of fixed size, so they are collected whole."""
     rows = (
         entity.select(F.col("table_id").cast("int"), "file_pattern", "table_nm", "preproc")
         .where(F.col("table_id").isNotNull())
-        .limit(MAX_RULES + 1)
         .collect()
     )
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} routing rules")
     return sorted((Rule(r[0], r[1], r[2], r[3]) for r in rows), key=lambda r: r.table_id)
 
 
@@ -54,7 +51,7 @@ def _live_rules(spark: SparkSession, rules: list[Rule]) -> list[Rule]:
     valid Java regular expression."""
     out = []
     for r in rules:
-        if r.pattern is None or re.search(POSIX_CLASS, r.pattern):
+        if r.pattern is None or re.search(ANY_POSIX_CLASS, r.pattern):
             continue
         if not _java_regex_ok(spark, r.pattern):
             continue

@@ -59,7 +59,7 @@ def add_scd2_columns(rows: DataFrame, load_ts) -> DataFrame:
 
 def current_rows(target: DataFrame) -> DataFrame:
     """Rows flagged current, data columns only, values unchanged."""
-    return target.where(F.coalesce(F.col("is_current"), F.lit(False))).select(*_data_cols(target))
+    return target.where(F.col("is_current")).select(*_data_cols(target))
 
 
 def as_of(target: DataFrame, instant) -> DataFrame:
@@ -73,7 +73,7 @@ def as_of(target: DataFrame, instant) -> DataFrame:
 def detect_changes(target: DataFrame, rows: DataFrame, keys: Sequence[str], tracked: Sequence[str]) -> DataFrame:
     """Batch rows paired with each current row of an equal non-NULL key that
     differs in a tracked column; the output holds the batch row's values."""
-    cur = target.where(F.coalesce(F.col("is_current"), F.lit(False))).select(*keys, *tracked)
+    cur = target.where(F.col("is_current")).select(*keys, *tracked)
     b, t = rows.alias("b"), cur.alias("t")
     changed = any_differs([F.col(f"b.{c}") for c in tracked], [F.col(f"t.{c}") for c in tracked])
     return b.join(t, _keys_equal("b", "t", keys) & changed, "inner").select("b.*")
@@ -139,7 +139,7 @@ def scd2_insert(target: DataFrame, rows: DataFrame, keys: Sequence[str], load_ts
     """Append, as current, batch rows whose key is NULL or has no current row
     in ``target``."""
     nonnull = _all_not_null(keys)
-    cur_keys = target.where(F.coalesce(F.col("is_current"), F.lit(False)) & nonnull).select(*keys)
+    cur_keys = target.where(F.col("is_current") & nonnull).select(*keys)
     fresh = rows.where(nonnull).alias("n").join(cur_keys.alias("k"), _keys_equal("n", "k", keys), "left_anti")
     data = _data_cols(target)
     fresh = fresh.select(*data).unionByName(rows.where(~nonnull).select(*data))

@@ -102,7 +102,14 @@ def ingest_files(
         if not mine.take(1):
             return None
         folder = wh.table(spec)
-        result = load_table(mine, spec, folder, load_ts, initial=initial_target(lake, spec))
+        try:
+            result = load_table(mine, spec, folder, load_ts, initial=initial_target(lake, spec))
+        except Exception as e:
+            # Whatever stops one table, such as an unknown charset, fails its
+            # files and leaves the other tables alone.
+            failed = F.lit("failed").alias("outcome"), F.lit(None).cast("long").alias("rows_read")
+            log = mine.select("path", *failed, F.lit(str(e).split("\n")[0][:500]).alias("error")).distinct()
+            return None, folder, cut(log)
         return spec.table_nm, folder, cut(result.log.select("path", "outcome", "rows_read", "error"))
 
     # Target tables are independent of each other and of the raw archive:
@@ -113,7 +120,7 @@ def ingest_files(
         if archived is not None:
             archived.result()
     logs = [log for _, _, log in loaded]
-    tables: dict[str, str] = {name: folder for name, folder, _ in loaded}
+    tables: dict[str, str] = {name: folder for name, folder, _ in loaded if name}
 
     invalid = [t for t, s in specs.items() if not s.valid]
     base = routed.select("path", "file_name", "table_id", "length").join(

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeload.operators import scd
+from lakeload.session import cut
 from lakeload.sources import warehouse
 from lakeload.sources.control import TableSpec
 from lakeload.sources.delimited import POS_COL, files_with_repeats, read_delimited
@@ -64,6 +65,7 @@ class Batch:
 
     rows: DataFrame  # path, data columns, _pos, _order, _stamp (good files only)
     log: DataFrame  # LOG_SCHEMA
+    held: DataFrame  # the cached rows behind both, to release after use
 
 
 ON_DUPLICATE = ("error", "keep_last")
@@ -101,7 +103,7 @@ def read_batch(
             .select("_r.*")
         )
         rows = last.select(*cols).unionByName(rows.where(~nonnull).select(*cols))
-    rows = rows.persist()
+    rows = held = rows.persist()
     counts = rows.groupBy("path").agg(F.count("*").alias("rows_read"))
     bad = files_with_repeats(rows, spec.key_cols).withColumn("_repeat", F.lit(True))
     per_file = (
@@ -125,7 +127,7 @@ def read_batch(
         F.when(F.col("_repeat"), F.lit("repeated key")).alias("error"),
     )
     staged = rows.join(F.broadcast(order), "path").withColumn("_stamp", stamp(load_ts, F.col("_order")))
-    return Batch(staged, log)
+    return Batch(staged, log, held)
 
 
 def apply_batch(target: DataFrame, batch_rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -168,17 +170,27 @@ def load_table(
     todo = files if applied is None else files.join(applied, "file_id", "left_anti")
     done = 0 if applied is None else applied.count()
     batch = read_batch(todo, spec, load_ts, multi_line, offset=done, on_duplicate=on_duplicate)
+    try:
+        return _merge(spark, spec, table_dir, batch, todo, existing, applied, initial)
+    finally:
+        # Kept any longer, these rows would stand in for a file that is
+        # overwritten and read again in the same session.
+        batch.held.unpersist()
+
+
+def _merge(spark, spec, table_dir, batch, todo, existing, applied, initial) -> LoadResult:
+    """Merge a batch into the table and write it as a new load."""
+    log = cut(batch.log)
     start = existing if existing is not None else (initial if initial is not None else empty_target(spark, spec))
     loaded_ids = (
-        todo.join(batch.log.where(F.col("outcome") == "loaded").select("path"), "path").select("file_id").distinct()
+        todo.join(log.where(F.col("outcome") == "loaded").select("path"), "path").select("file_id").distinct()
     )
     if existing is not None and not batch.rows.take(1):
-        return LoadResult(existing, batch.log, warehouse.latest_load(spark, table_dir))
+        return LoadResult(existing, log, warehouse.latest_load(spark, table_dir))
     result = apply_batch(start.select(*target_schema(spec).names), batch.rows, spec)
     ledger = loaded_ids if applied is None else applied.unionByName(loaded_ids)
     loc = warehouse.write_load(result, table_dir, ledger)
-    batch.rows.unpersist()
-    return LoadResult(spark.read.parquet(f"{loc}/data"), batch.log, loc)
+    return LoadResult(spark.read.parquet(f"{loc}/data"), log, loc)
 
 
 def first_load(files: DataFrame, spec: TableSpec, table_dir: str, load_ts) -> DataFrame:

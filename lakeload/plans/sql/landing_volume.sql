@@ -9,6 +9,6 @@ WITH f AS (
   GROUP BY f.path
 )
 SELECT CAST(f.modification_time AT TIME ZONE 'UTC' AS DATE) AS day,
-  coalesce(e.table_nm, 'unrouted') AS table_nm, count(*) AS files, sum(f.length) AS bytes
+  CASE WHEN m.table_id IS NULL THEN 'unrouted' ELSE e.table_nm END AS table_nm, count(*) AS files, sum(f.length) AS bytes
 FROM f LEFT JOIN m USING (path) LEFT JOIN entity_spec e ON e.table_id = m.table_id
 GROUP BY 1, 2

@@ -38,9 +38,6 @@ CHARSET_ALIASES = {"utf8": "UTF-8", "latin1": "ISO-8859-1"}
 
 PREPROC_STEPS = ["na", "unzip", "exceltocsv"]
 
-# Bound on control rows brought to the driver; control tables are hand-kept.
-MAX_SPECS = 10_000
-
 
 def spark_type_name(data_type: Column) -> Column:
     """Lower-cased declared type when known, else 'string'.  Not trimmed, so
@@ -194,14 +191,10 @@ def _scd(raw: str | None) -> int | None:
 
 def load_specs(entity: DataFrame, attribute: DataFrame) -> dict[int, TableSpec]:
     """Specs for driver-side planning, built from the collected control rows
-    (bounded by MAX_SPECS) with the same rules as :func:`table_specs` and
+    (control tables are of fixed size) with the same rules as :func:`table_specs` and
     :func:`validate_specs`, without running a distributed job for them."""
-    ents = entity.limit(MAX_SPECS + 1).collect()
-    if len(ents) > MAX_SPECS:
-        raise ValueError(f"more than {MAX_SPECS} table specs")
-    attrs = attribute.limit(MAX_SPECS * 100 + 1).collect()
-    if len(attrs) > MAX_SPECS * 100:
-        raise ValueError("too many column specs")
+    ents = entity.collect()
+    attrs = attribute.collect()
     cols: dict[int, dict[str, object]] = {}
     for a in attrs:
         if a.table_id is None:

@@ -5,7 +5,7 @@ import os
 import zipfile
 
 from lakeload.sources.archives import unzip_files, unsafe_member
-from lakeload.sources.workbooks import excel_to_csv
+from lakeload.sources.workbooks import _number_text, excel_to_csv
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 
@@ -80,3 +80,7 @@ def test_excel_first_sheet_shared_inline_skipped(spark, tmp_dir):
     staged = [r.location for r in rows if r.location][0]
     text = open(staged[len("file:"):], encoding="utf-8").read()
     assert text == 'film_id,person_id,job\n1000000255,,"x, ""y"""\n,5,2.5\n'
+
+
+def test_whole_numbers_give_their_digits():
+    assert [_number_text(v) for v in ("5.0", "1E+30", "1.5", "-0.50", "x")] == ["5", "1" + "0" * 30, "1.5", "-0.50", "x"]

@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+from lakeload.operators.reports import landing_volume
 from lakeload.operators.routing import discard_unmatched, pattern_overlaps, route_files
 from lakeload.sources.control import table_specs, validate_specs
 
@@ -95,3 +96,11 @@ def test_driver_specs_follow_the_dataframe_rules(spark, data_dir):
         assert (s.scd_type, s.header, s.delimiter, s.encoding, s.preproc) == (r.scd_type, r.header, r.delimiter, r.encoding, r.preproc)
     problems = sorted((r.table_id, r.problem) for r in validate_specs(ent, att).collect())
     assert problems == sorted((t, p) for t, s in local.items() for p in s.problems)
+
+
+def test_posix_class_beside_other_characters_matches_nothing(spark):
+    files = spark.createDataFrame([("/l/digit_1", None, 1), ("/l/a7", None, 1)], "path string, modification_time timestamp, length long")
+    entity = spark.createDataFrame([(1, "[[:digit:]_]", "t", "na"), (2, "a[0-9]", None, "na")], "table_id int, file_pattern string, table_nm string, preproc string")
+    assert {r.path: r.table_id for r in route_files(files, entity).collect()} == {"/l/digit_1": None, "/l/a7": 2}
+    # A routed file stays routed when its table has no name.
+    assert {(r.table_nm, r.files) for r in landing_volume(files, entity).collect()} == {("unrouted", 1), (None, 1)}
