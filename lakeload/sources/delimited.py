@@ -24,6 +24,8 @@ from lakeload.sources.control import TableSpec
 
 CORRUPT_COL = "_corrupt_record"
 POS_COL = "_pos"
+#: What counts as a number in a ``double`` column.
+DOUBLE = r"^([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN|[+-]?Inf(inity)?)\z"
 GLOB_CHARS = "\\*?[]{}"
 
 
@@ -65,16 +67,39 @@ def reader_options(spec: TableSpec, multi_line: bool = True) -> dict[str, str]:
         "escape": '"',
         "multiLine": "true" if multi_line else "false",
         "mode": "PERMISSIVE",
+        "dateFormat": "yyyy-M-d",
+        "timestampFormat": "yyyy-MM-dd HH:mm:ss",
         "columnNameOfCorruptRecord": CORRUPT_COL,
     }
 
 
 def _scan(spark: SparkSession, locations: list[str], spec: TableSpec, multi_line: bool) -> DataFrame:
-    schema = T.StructType(spec.schema().fields + [T.StructField(CORRUPT_COL, T.StringType(), True)])
+    # Spark would take ' 1.5' and '1.5d' for doubles, so they come as text.
+    fields = [T.StructField(f.name, T.StringType()) if f.name in _doubles(spec) else f for f in spec.schema().fields]
+    schema = T.StructType(fields + [T.StructField(CORRUPT_COL, T.StringType(), True)])
     reader = spark.read.schema(schema).options(**reader_options(spec, multi_line))
     return reader.csv([_glob_escape(x) for x in locations])
 
 
+def _doubles(spec: TableSpec) -> list[str]:
+    return [f.name for f in spec.schema().fields if isinstance(f.dataType, T.DoubleType)]
+
+
+def _checked_doubles(raw: DataFrame, spec: TableSpec) -> DataFrame:
+    """Turn the text of double columns into numbers.  A record with text that
+    isn't one is kept as non-conforming, put together again from its fields."""
+    names = _doubles(spec)
+    if not names:
+        return raw
+    valid = {n: F.col(n).rlike(DOUBLE) for n in names}
+    wrong = F.lit(False)
+    for ok in valid.values():
+        wrong = wrong | F.coalesce(~ok, F.lit(False))
+    text = F.concat_ws(spec.delimiter, *[F.coalesce(F.col(n).cast("string"), F.lit("")) for n in spec.names])
+    numbers = {n: F.when(ok, F.col(n).try_cast("double")) for n, ok in valid.items()}
+    return raw.withColumns({CORRUPT_COL: F.coalesce(CORRUPT_COL, F.when(wrong, text)), **numbers})
+
+
 def read_delimited(
     files: DataFrame,
     spec: TableSpec,
@@ -114,7 +139,7 @@ def read_delimited(
     # The listing of one scan is already on the driver as its location list,
     # so broadcasting it is bounded by the same size.
     names = F.broadcast(listing.select(qualify_udf.alias("_location"), *[c for c in listing.columns if c != "location"]))
-    joined = raw.join(names, "_location")
+    joined = _checked_doubles(raw, spec).join(names, "_location")
     cols = out_cols + [POS_COL] + extras
     if keep_corrupt:
         cols.append(CORRUPT_COL)

@@ -88,3 +88,18 @@ def test_many_files_one_scan_keeps_paths(spark, tmp_dir):
     counts = {r.path: r["count"] for r in rows.groupBy("path").count().collect()}
     assert counts == {"file:/lake/f0.csv": 1, "file:/lake/f1.csv": 2, "file:/lake/f2.csv": 3}
     assert rows.where(F.col("path").isNull()).count() == 0
+
+
+def test_only_plain_numbers_and_dates_are_valid(spark, tmp_dir):
+    columns = (("x", "double"), ("d", "date"), ("t", "timestamp"))
+    spec = TableSpec(1, "t", 1, columns, ("x",), (), False, ",", "UTF-8", "na")
+    local = os.path.join(tmp_dir, "values.csv")
+    # Well-formed values, then one fault a line, made up for the test.
+    lines = ["1.5,2024-1-5,2024-01-05 01:02:03", "-2e3,,", " 1.5,,", "1.5d,,", "1, 2024-01-05,", "2,2024,", "3,,2024-01-05"]
+    with open(local, "w") as fh:
+        fh.write("\n".join(lines))
+    rows = read_delimited(_listing(spark, [("values.csv", local)]), spec, keep_corrupt=True).cache().orderBy("_pos").collect()
+    assert [r.x for r in rows] == [1.5, -2000.0, None, None, 1.0, 2.0, 3.0]
+    assert [r.d for r in rows] == [date(2024, 1, 5)] + [None] * 6
+    assert [r.t for r in rows] == [datetime(2024, 1, 5, 1, 2, 3)] + [None] * 6
+    assert [r[CORRUPT_COL] is None for r in rows] == [True, True] + [False] * 5
