@@ -10,6 +10,7 @@ and a run report.
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -78,13 +79,15 @@ def ingest_files(
     files: DataFrame,
     wh: Warehouse,
     load_ts=DEFAULT_LOAD_TS,
-    run_id: str = "run",
+    run_id: str | None = None,
     write_side_tables: bool = True,
     contents: DataFrame | None = None,
 ) -> RunResult:
     """Route, preprocess and load ``files`` (a landing listing); return the
     per-file outcomes.  ``contents`` (path, content) defaults to the lake's
-    landed files."""
+    landed files.  A run repeated under its ``run_id`` adds nothing to the
+    archive, the load log and the report; by default every call is a new run."""
+    run_id = run_id or f"run-{uuid.uuid4().hex}"
     specs = lake.specs
     routed = route_files(files, lake.entity).persist()
     source = contents if contents is not None else lake.contents
@@ -115,7 +118,7 @@ def ingest_files(
     # Target tables are independent of each other and of the raw archive:
     # their jobs are submitted together and Spark runs them side by side.
     with ThreadPoolExecutor(max_workers=max(1, min(MAX_PARALLEL_TABLES, len(todo) + 1))) as pool:
-        archived = pool.submit(archive_files, contents, wh.archive) if write_side_tables else None
+        archived = pool.submit(archive_files, contents, wh.archive, run_id=run_id) if write_side_tables else None
         loaded = [x for x in pool.map(load_one, todo) if x is not None]
         if archived is not None:
             archived.result()
@@ -164,8 +167,8 @@ def ingest_files(
     outcomes = cut(outcomes)
 
     if write_side_tables:
-        warehouse.write_load(outcomes.withColumn("run_id", F.lit(run_id)), f"{wh.load_log}/{run_id}")
-        warehouse.write_load(load_report(outcomes, lake.entity).withColumn("run_id", F.lit(run_id)), f"{wh.report}/{run_id}")
+        warehouse.append_rows(outcomes, wh.load_log, run_id)
+        warehouse.append_rows(load_report(outcomes, lake.entity), wh.report, run_id)
     return RunResult(outcomes, tables)
 
 
@@ -184,7 +187,7 @@ def update_registry(registry: DataFrame, outcomes: DataFrame, job_id: str, ts) -
 def ingest_run(lake: Lake, wh: Warehouse | None = None, load_ts=DEFAULT_LOAD_TS, job_id: str = DEFAULT_JOB_ID) -> DataFrame:
     """One batch run over the whole landing folder; one row per file."""
     wh = wh or Warehouse(lake.work("warehouse"))
-    result = ingest_files(lake, lake.landing, wh, load_ts, run_id="run-000001")
+    result = ingest_files(lake, lake.landing, wh, load_ts)
     registry = lake.table("file_registry")
     warehouse.write_load(update_registry(registry, result.outcomes, job_id, load_ts), wh.registry)
     return result.outcomes.select(*OUTCOME_COLS)
@@ -193,7 +196,7 @@ def ingest_run(lake: Lake, wh: Warehouse | None = None, load_ts=DEFAULT_LOAD_TS,
 def run_report(lake: Lake, wh: Warehouse | None = None, load_ts=DEFAULT_LOAD_TS) -> DataFrame:
     """The run report of one ingest run: per (table_nm, outcome)."""
     wh = wh or Warehouse(lake.work("warehouse"))
-    result = ingest_files(lake, lake.landing, wh, load_ts, run_id="run-000001")
+    result = ingest_files(lake, lake.landing, wh, load_ts)
     return load_report(result.outcomes, lake.entity)
 
 
@@ -239,20 +242,17 @@ def ingest_until_drained(lake: Lake, limit: int = 100, load_ts=DEFAULT_LOAD_TS,
     done = lake.spark.createDataFrame([], "path string")
     all_outcomes = None
     tables: dict[str, str] = {}
-    n = 0
     while True:
         todo = landing.join(done, "path", "left_anti").orderBy("modification_time", "path").limit(limit).persist()
         if not todo.take(1):
             break
-        n += 1
-        result = ingest_files(lake, todo, wh, load_ts, run_id=f"run-{n:06d}")
+        result = ingest_files(lake, todo, wh, load_ts)
         tables.update(result.tables)
         outs = result.outcomes.select("path", "table_id", "outcome")
         # Cut the lineage at each run: the log of finished runs is written.
         all_outcomes = outs if all_outcomes is None else all_outcomes.unionByName(outs)
         done = done.unionByName(todo.select("path"))
-        log = warehouse.write_load(all_outcomes, f"{wh.load_log}/all")
-        all_outcomes = lake.spark.read.parquet(f"{log}/data")
+        all_outcomes = cut(all_outcomes)
         done = all_outcomes.select("path")
     if all_outcomes is None:
         return lake.spark.createDataFrame([], "table_nm string, files_loaded bigint, files_failed bigint, rows bigint, current_rows bigint")
@@ -264,7 +264,7 @@ def table_outcomes(lake: Lake, table_id: int, load_ts=DEFAULT_LOAD_TS, wh: Wareh
     wh = wh or Warehouse(lake.work("warehouse"))
     routed = route_files(lake.landing, lake.entity)
     mine = routed.where(F.col("table_id") == table_id).select("path", "modification_time", "length", "location")
-    return ingest_files(lake, mine, wh, load_ts, run_id=f"table-{table_id}")
+    return ingest_files(lake, mine, wh, load_ts)
 
 
 def table_from_files(lake: Lake, table_id: int, load_ts=DEFAULT_LOAD_TS) -> DataFrame:
@@ -300,7 +300,7 @@ def registry_driven_run(
     warehouse.write_load(running, wh.registry)
     keyed = lake.landing.withColumn("key_path", F.expr(f"substr(path, {len(LAKE_ROOT) + 1})"))
     matched = keyed.join(claimed.select("key_path").distinct(), "key_path", "left_semi").drop("key_path")
-    result = ingest_files(lake, matched, wh, load_ts, run_id=f"claim-{job_id}")
+    result = ingest_files(lake, matched, wh, load_ts)
     outs = result.outcomes.select(
         F.expr(f"substr(path, {len(LAKE_ROOT) + 1})").alias("key_path"), F.col("outcome").alias("_landed_outcome"),
         F.col("error").alias("_error"),
@@ -325,7 +325,7 @@ def registry_driven_run(
     marked = reg.set_file_state(warehouse.read_table(lake.spark, wh.registry), final_state, job_id, load_ts)
     purged = reg.purge_files(marked, final_state.where(F.col("state") == "Ready").select("id"))
     warehouse.write_load(purged, wh.registry)
-    warehouse.write_load(report, f"{wh.report}/claims-{job_id}")
+    warehouse.append_rows(report, f"{wh.root}/claims", f"{job_id}-{uuid.uuid4().hex}")
     return report.select("id", "key_path", "table_id", "outcome")
 
 
@@ -341,7 +341,9 @@ def full_lake_refresh(lake: Lake, limit: int = 100, load_ts=DEFAULT_LOAD_TS, job
     warehouse.write_load(registered, wh.registry)
     summary = ingest_until_drained(lake, limit=limit, load_ts=load_ts, wh=wh)
     summary = cut(summary)
-    outcomes = lake.spark.read.parquet(f"{warehouse.latest_load(lake.spark, f'{wh.load_log}/all')}/data")
+    outcomes = warehouse.read_rows(lake.spark, wh.load_log)
+    if outcomes is None:  # nothing has landed
+        return summary
     current = warehouse.read_table(lake.spark, wh.registry)
     warehouse.write_load(update_registry(current, outcomes, job_id, load_ts), wh.registry)
     return summary

@@ -34,9 +34,8 @@ class LoadError(RuntimeError):
 def file_id(path_col: str = "path", time_col: str = "modification_time", length_col: str = "length"):
     """Identity of one landed version of a file: a file overwritten in place
     is a new file."""
-    return F.concat_ws(
-        "|", F.col(path_col), F.unix_micros(F.col(time_col)).cast("string"), F.col(length_col).cast("string")
-    )
+    length = F.coalesce(F.col(length_col).cast("string"), F.lit(""))
+    return F.concat_ws("|", F.col(path_col), F.unix_micros(F.col(time_col)).cast("string"), length)
 
 
 def target_schema(spec: TableSpec) -> T.StructType:
@@ -168,22 +167,41 @@ def load_table(
     existing = warehouse.read_table(spark, table_dir)
     applied = warehouse.applied_files(spark, table_dir)
     todo = files if applied is None else files.join(applied, "file_id", "left_anti")
-    done = 0 if applied is None else applied.count()
+    # An archive has an entry per member but takes one place in the order.
+    landed = F.regexp_replace("file_id", r"\|[^|]*$", "")
+    done = 0 if applied is None else applied.select(landed).distinct().count()
     batch = read_batch(todo, spec, load_ts, multi_line, offset=done, on_duplicate=on_duplicate)
     try:
-        return _merge(spark, spec, table_dir, batch, todo, existing, applied, initial)
+        result = _merge(spark, spec, table_dir, batch, todo, existing, applied, initial)
+        if applied is not None:
+            result.log = result.log.unionByName(_skipped(files, applied, result.log, spec))
+        return result
     finally:
         # Kept any longer, these rows would stand in for a file that is
         # overwritten and read again in the same session.
         batch.held.unpersist()
 
 
+def _skipped(files: DataFrame, applied: DataFrame, log: DataFrame, spec: TableSpec) -> DataFrame:
+    """Log rows of files that an earlier load applied, with what it read."""
+    known = files.join(applied, "file_id").groupBy("path").agg(F.max("rows_read").alias("rows_read"))
+    return known.join(log, "path", "left_anti").select(
+        "path",
+        F.lit(spec.table_id).cast("int").alias("table_id"),
+        F.lit("loaded").alias("outcome"),
+        "rows_read",
+        F.lit(None).cast("string").alias("error"),
+    )
+
+
 def _merge(spark, spec, table_dir, batch, todo, existing, applied, initial) -> LoadResult:
     """Merge a batch into the table and write it as a new load."""
     log = cut(batch.log)
     start = existing if existing is not None else (initial if initial is not None else empty_target(spark, spec))
     loaded_ids = (
-        todo.join(log.where(F.col("outcome") == "loaded").select("path"), "path").select("file_id").distinct()
+        todo.join(log.where(F.col("outcome") == "loaded").select("path", "rows_read"), "path")
+        .select("file_id", "rows_read")
+        .distinct()
     )
     if existing is not None and not batch.rows.take(1):
         return LoadResult(existing, log, warehouse.latest_load(spark, table_dir))

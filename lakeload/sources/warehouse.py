@@ -9,16 +9,21 @@ that stopped midway is invisible.  There is a single writer per table.
 Where the session has a catalog with row-level writes (Iceberg, Delta), a
 caller can merge with ``DataFrame.mergeInto`` instead; this store needs
 nothing beyond Spark's Parquet source.
+
+Append-only tables (archive, load log, run report) keep one folder per run
+instead, and readers see the rows of all finished runs.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LOAD_DIR = re.compile(r"^load-(\d+)$")
+LEDGER = "file_id string, rows_read long"
 
 
 class TableExistsError(RuntimeError):
@@ -67,9 +72,9 @@ def read_table(spark: SparkSession, table_dir: str) -> DataFrame | None:
 
 
 def applied_files(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """Ids of the files applied by the newest complete load."""
+    """Files applied up to the newest complete load: file_id, rows_read."""
     latest = latest_load(spark, table_dir)
-    return spark.read.parquet(f"{latest}/applied") if latest else None
+    return spark.read.schema(LEDGER).parquet(f"{latest}/applied") if latest else None
 
 
 def _next_number(spark: SparkSession, table_dir: str) -> int:
@@ -88,16 +93,17 @@ def write_load(
 ) -> str:
     """Write a new complete load of the table and return its folder.
 
-    ``applied`` lists the file ids of every load so far (one ``file_id``
-    column); it is written before the data, so the ledger of a complete
-    load is always complete too."""
+    ``applied`` lists the files of every load so far (``file_id`` and,
+    where known, ``rows_read``); it is written before the data, so the
+    ledger of a complete load is always complete too."""
     spark = df.sparkSession
     target = _load_path(table_dir, _next_number(spark, table_dir))
     if applied is None:
-        applied = spark.createDataFrame([], "file_id string")
-    applied.select(F.col("file_id").cast("string")).distinct().write.mode("errorifexists").parquet(
-        f"{target}/applied"
-    )
+        applied = spark.createDataFrame([], LEDGER)
+    if "rows_read" not in applied.columns:
+        applied = applied.withColumn("rows_read", F.lit(None).cast("long"))
+    ledger = applied.groupBy("file_id").agg(F.max("rows_read").alias("rows_read"))
+    ledger.write.mode("errorifexists").parquet(f"{target}/applied")
     w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -111,3 +117,27 @@ def create_table(df: DataFrame, table_dir: str, applied: DataFrame | None = None
     if complete_loads(spark, table_dir):
         raise TableExistsError(f"table already exists: {table_dir}")
     return write_load(df, table_dir, applied)
+
+
+def _finished_runs(spark: SparkSession, table_dir: str, run_id: str = "*") -> list[str]:
+    jvm, fs, p = _hadoop(spark, f"{table_dir.rstrip('/')}/run_id={run_id}/attempt=*/_SUCCESS")
+    return sorted(st.getPath().getParent().toString() for st in fs.globStatus(p) or [])
+
+
+def append_rows(df: DataFrame, table_dir: str, run_id: str, partition_by: tuple[str, ...] = ()) -> None:
+    """Add one run's rows to an append-only table.  A run that is replayed
+    under its old name adds nothing, and a write that stopped midway stays
+    invisible."""
+    if not _finished_runs(df.sparkSession, table_dir, run_id):
+        target = f"{table_dir.rstrip('/')}/run_id={run_id}/attempt=a{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").partitionBy(*partition_by).parquet(target)
+
+
+def read_rows(spark: SparkSession, table_dir: str, schema: str | None = None) -> DataFrame | None:
+    """The rows of all finished runs with their ``run_id``, or None when
+    there is no such run."""
+    runs = _finished_runs(spark, table_dir)
+    if not runs:
+        return None
+    reader = spark.read.schema(f"{schema}, run_id string, attempt string") if schema else spark.read
+    return reader.option("basePath", table_dir).parquet(*runs).drop("attempt")

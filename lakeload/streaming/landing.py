@@ -9,6 +9,8 @@ makes a restart read nothing twice.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -45,6 +47,9 @@ def start_stream_ingest(
     if root.startswith("/"):
         root = "file:" + root
 
+    # Batches are numbered per checkpoint, so its name tells streams apart.
+    stream_id = hashlib.sha256(checkpoint.encode()).hexdigest()
+
     def run(batch: DataFrame, epoch_id: int) -> None:
         files = batch.select(
             F.concat(F.lit(alias), F.expr(f"substr(path, {len(root) + 1})")).alias("path"),
@@ -57,7 +62,7 @@ def start_stream_ingest(
             return
         contents = files.select("path", "modification_time", "length", "content")
         listing = files.drop("content")
-        result = ingest_files(lake, listing, wh, load_ts, run_id=f"epoch-{epoch_id:012d}", contents=contents)
+        result = ingest_files(lake, listing, wh, load_ts, run_id=f"stream-{stream_id}-{epoch_id:012d}", contents=contents)
         result.outcomes.write.mode("overwrite").parquet(f"{wh.root}/stream_log/epoch={epoch_id:012d}")
         files.unpersist()
 
