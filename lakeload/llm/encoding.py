@@ -13,13 +13,14 @@ from __future__ import annotations
 import json
 import re
 from array import array
+from collections.abc import Callable
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 
-#: Pieces remembered by one Python worker (about 100 MB).
-CACHE_PIECES = 400_000
+#: Pieces after which a Python worker forgets those it met least recently.  It
+#: holds up to twice as many (about 150 MB).
+CACHE_PIECES = 300_000
 _CUT = re.compile(r"(?<=\S)(?= \S)")
 #: Pieces of Latin letters, ASCII signs and single line ends.  Either kind of
 #: tokenizer takes each run of these as one pre-token.
@@ -50,6 +51,49 @@ def _cuts_at_spaces(spec: dict) -> bool:
     return bool(spaceless and pattern.endswith(r"[^\s\p{L}\p{N}]+") and " " not in pattern)
 
 
+class _Pieces(dict):
+    """Ids of any piece that follows a space, made when first asked for.
+    Pieces that touch other white space have none: their texts are cut with
+    more care."""
+
+    def __init__(self, run: Callable[[str], bytes], library: Callable[[list[str]], list[bytes]]):
+        self.run, self.library = run, library
+        self.inside, self.before = _Runs(run), {}
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self.before.get(piece)
+        if ids is not None:
+            pass
+        elif piece.isalpha() and piece.isascii():
+            ids = self.run(" " + piece)
+        elif _PLAIN.fullmatch(piece) and "<|" not in piece:
+            first, *rest = _RUNS.findall(piece)
+            ids = self[first] + b"".join(map(self.inside.__getitem__, rest)) if rest else self.run(" " + first)
+        elif piece and not piece[0].isspace() and not piece[-1].isspace():
+            (ids,) = self.library([" " + piece])
+        else:
+            raise KeyError(piece)
+        self[piece] = ids
+        return ids
+
+    def forget(self) -> None:
+        """Keep only what was asked for since the last call."""
+        self.before = dict(self)
+        self.clear()
+        self.inside.clear()
+
+
+class _Runs(dict):
+    """Ids of any run inside a piece."""
+
+    def __init__(self, run: Callable[[str], bytes]):
+        self.run = run
+
+    def __missing__(self, run: str) -> bytes:
+        self[run] = ids = self.run(run)
+        return ids
+
+
 class TextEncoder:
     """Encodes texts to the ids of a tokenizers JSON file, without added
     special tokens.  Ids come as bytes of ``dtype`` (the smallest that fits)."""
@@ -66,71 +110,56 @@ class TextEncoder:
         self.tokenizer.no_truncation()
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.by_piece = _cuts_at_spaces(json.loads(spec))
-        self.inner: dict[str, bytes] = {}
-        self.runs: dict[str, bytes] = {}
+        self.tokenize = self.tokenizer.model.tokenize
         self.symbols = _byte_symbols()
         self.code = "H" if self.dtype.itemsize == 2 else "I"
         # With a normalizer, letters are lower-cased and the space is dropped.
         self.folds = self.tokenizer.normalizer is not None
+        self.pieces = _Pieces(self._run, self._library)
 
     def _library(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, self.dtype).tobytes() for e in found]
 
-    def _learn(self, pieces: set[str]) -> None:
-        """Keep the ids of pieces that follow a space.  Pieces that touch
-        other white space are left out: their texts are cut with more care."""
-        others, runs, tokenize = [], self.runs, self._tokenize
-        for piece in pieces:
-            if _PLAIN.fullmatch(piece) and "<|" not in piece:
-                first, *rest = _RUNS.findall(piece)
-                ids = runs.get(" " + first) or tokenize(" " + first)
-                for run in rest:
-                    ids += runs.get(run) or tokenize(run)
-                self.inner[piece] = ids
-            elif piece and not piece[0].isspace() and not piece[-1].isspace():
-                others.append(piece)
-        self.inner.update(zip(others, self._library([" " + p for p in others])))
-
-    def _tokenize(self, run: str) -> bytes:
+    def _run(self, run: str) -> bytes:
         """Ids of one pre-token of plain characters."""
-        seen = run
         if self.folds:
             run = run.strip().lower()
         run = run.replace(" ", "\u0120") if run.isascii() else run.encode().decode("latin-1").translate(self.symbols)
         if run == "\n":
             run = self.symbols[10]
-        ids = array(self.code, [t.id for t in self.tokenizer.model.tokenize(run)]).tobytes() if run else b""
-        self.runs[seen] = ids
-        return ids
+        return array(self.code, [t.id for t in self.tokenize(run)]).tobytes() if run else b""
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self.by_piece:
             return self._library(texts)
-        if len(self.inner) > CACHE_PIECES:
-            self.inner.clear()
-            self.runs.clear()
-        cut = [t.split(" ") for t in texts]
-        self._learn(set(chain.from_iterable(c[1:] for c in cut)).difference(self.inner))
-        heads = self._library([c[0] for c in cut])
-        out = []
-        for text, parts, head in zip(texts, cut, heads):
-            try:
-                # A first piece that ends in white space would join the next space.
-                if len(parts) > 1 and (not parts[0] or parts[0][-1].isspace()):
-                    raise KeyError
-                out.append(head + b"".join(map(self.inner.__getitem__, parts[1:])))
-            except KeyError:
-                out.append(self._carefully(text))
-        return out
+        # One text at a time, so that its pieces stay in the processor's cache.
+        heads = self._library([t.split(" ", 1)[0] for t in texts])
+        return [self._encode(t, head) for t, head in zip(texts, heads)]
+
+    def _encode(self, text: str, head: bytes) -> bytes:
+        if len(self.pieces) > CACHE_PIECES:
+            self.pieces.forget()
+        first, *rest = text.split(" ")
+        # A first piece that ends in white space would join the next space.
+        if rest and (not first or first[-1].isspace()):
+            return self._carefully(text)
+        try:
+            return head + b"".join(map(self.pieces.__getitem__, rest))
+        except KeyError:
+            return self._carefully(text)
 
     def _carefully(self, text: str) -> bytes:
-        pieces = _CUT.split(text)
-        known = self.inner
-        new = [p for p in dict.fromkeys(pieces[1:]) if p[1:] not in known]
-        ids = dict(zip(new, self._library(new)))
-        rest = (ids[p] if p in ids else known[p[1:]] for p in pieces[1:])
-        return self._library(pieces[:1])[0] + b"".join(rest)
+        """Ids of a text with other white space than single spaces: pieces are
+        cut only where a space stands between two other characters."""
+        first, *rest = _CUT.split(text)
+        return self._library([first])[0] + b"".join(self._after_space(p) for p in rest)
+
+    def _after_space(self, piece: str) -> bytes:
+        try:
+            return self.pieces[piece[1:]]
+        except KeyError:
+            return self._library([piece])[0]
 
 
 @lru_cache(maxsize=1)
