@@ -87,6 +87,21 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     return seed.mapInArrow(_list_folders, LISTING_SCHEMA)
 
 
+def _read_files(batches):
+    for batch in batches:
+        for row, location in enumerate(batch.column("location").to_pylist()):
+            fs, path = split_uri(location)
+            with fs.open_input_file(path) as f:
+                content = pa.array([f.read()], pa.binary())
+            yield pa.RecordBatch.from_arrays([*batch.slice(row, 1).columns, content], names=[*batch.schema.names, "content"])
+
+
+def read_files(listing: DataFrame) -> DataFrame:
+    """The listing (any columns, with ``location``) with each file's bytes as
+    ``content``, whatever its name or size."""
+    return listing.mapInArrow(_read_files, T.StructType([*listing.schema.fields, T.StructField("content", T.BinaryType())]))
+
+
 def _file_writer(root: str, keep_times: bool):
     def write(batches):
         fs, base = split_uri(root)

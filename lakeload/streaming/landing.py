@@ -5,6 +5,9 @@ oldest first, at most ``max_files_per_trigger`` per micro-batch).  Each
 micro-batch runs one ingest over its files; each target's ledger of
 applied files makes a replayed batch a no-op, and the stream checkpoint
 makes a restart read nothing twice.
+
+Spark's file sources skip empty files and names that start with '.' or '_'.
+Those are found by listing the folder, and join the next micro-batch.
 """
 
 from __future__ import annotations
@@ -17,7 +20,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakeload.plans.ingest import Warehouse, ingest_files, table_summary
 from lakeload.plans.lake import DEFAULT_LOAD_TS, Lake
+from lakeload.session import cut
 from lakeload.sources import warehouse
+from lakeload.sources.files import list_files, read_files
 
 
 def landing_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 10) -> DataFrame:
@@ -31,6 +36,13 @@ def landing_stream(spark: SparkSession, folder: str, max_files_per_trigger: int
     )
 
 
+def skipped_files(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """location, length and modification_time of the files under ``folder``
+    that a file stream never gives; their locations start with ``root``."""
+    hidden = F.expr(f"substr(location, {len(root) + 1})").rlike("(^|/)[._]")
+    return list_files(spark, folder).where(hidden | (F.col("length") == 0))
+
+
 def start_stream_ingest(
     lake: Lake,
     stream: DataFrame,
@@ -50,21 +62,29 @@ def start_stream_ingest(
     # Batches are numbered per checkpoint, so its name tells streams apart.
     stream_id = hashlib.sha256(checkpoint.encode()).hexdigest()
 
+    taken = f"{wh.root}/stream_skipped"
+
     def run(batch: DataFrame, epoch_id: int) -> None:
-        files = batch.select(
-            F.concat(F.lit(alias), F.expr(f"substr(path, {len(root) + 1})")).alias("path"),
-            F.col("modificationTime").alias("modification_time"),
-            "length",
-            F.col("path").alias("location"),
-            "content",
-        ).persist()
-        if not files.take(1):
-            return
-        contents = files.select("path", "modification_time", "length", "content")
-        listing = files.drop("content")
-        result = ingest_files(lake, listing, wh, load_ts, run_id=f"stream-{stream_id}-{epoch_id:012d}", contents=contents)
-        result.outcomes.write.mode("overwrite").parquet(f"{wh.root}/stream_log/epoch={epoch_id:012d}")
-        files.unpersist()
+        run_id = f"stream-{stream_id}-{epoch_id:012d}"
+        skipped = skipped_files(lake.spark, physical_root, root)
+        before = warehouse.read_rows(lake.spark, taken)
+        if before is not None:
+            before = before.where(F.col("run_id") != run_id)
+            skipped = skipped.join(before, ["location", "modification_time"], "left_anti")
+        skipped = cut(skipped.select("location", "modification_time", "length"))
+        streamed = batch.select(
+            F.col("path").alias("location"), F.col("modificationTime").alias("modification_time"), "length", "content"
+        )
+        files = streamed.unionByName(read_files(skipped))
+        files = files.withColumn("path", F.concat(F.lit(alias), F.expr(f"substr(location, {len(root) + 1})"))).persist()
+        try:
+            if files.take(1):
+                contents = files.select("path", "modification_time", "length", "content")
+                result = ingest_files(lake, files.drop("content"), wh, load_ts, run_id=run_id, contents=contents)
+                result.outcomes.write.mode("overwrite").parquet(f"{wh.root}/stream_log/epoch={epoch_id:012d}")
+                warehouse.append_rows(skipped.select("location", "modification_time"), taken, run_id)
+        finally:
+            files.unpersist()
 
     q = stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     q = q.trigger(availableNow=True) if available_now else q.trigger(processingTime="1 minute")
