@@ -46,12 +46,8 @@ def parse_file_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 def malformed_messages(spark: SparkSession, tables_dir: str, dead_letter_dir: str | None = None) -> DataFrame:
     """Flag unusable deliveries and keep them in a dead-letter table."""
     lake = Lake(spark, tables_dir)
-    msgs = lake.messages
-    bad = events.malformed_messages(msgs)
-    folder = dead_letter_dir or lake.work("dead-letter")
-    loc = warehouse.write_load(
-        msgs.join(bad, ["message_id", "received_at"]).select("message_id", "received_at", "reason", "body"), folder
-    )
+    bad = events.malformed_messages(lake.messages, keep_body=True)
+    loc = warehouse.write_load(bad, dead_letter_dir or lake.work("dead-letter"))
     return spark.read.parquet(f"{loc}/data").select("message_id", "received_at", "reason")
 
 

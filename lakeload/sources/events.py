@@ -78,9 +78,17 @@ def parse_file_events(messages: DataFrame, body_col: str = "body") -> DataFrame:
     object_key (as sent), size, principal, region, event_time.  Bodies that
     are not JSON or have neither envelope yield no row."""
     p = _parsed(messages, body_col).where(_is_json(F.col("_b")))
-    recs = p.where(F.col("_b.Records").isNotNull()).select(
-        "message_id", "received_at", F.explode("_b.Records").alias("r")
-    ).select(
+    # A detail object becomes an array of one record, so both envelopes take
+    # one scan.
+    b = F.col("_b")
+    detail = F.struct(
+        b["time"].alias("eventTime"),
+        b["region"].alias("awsRegion"),
+        F.struct(b["detail"]["requester"].alias("principalId")).alias("userIdentity"),
+        F.struct(b["detail"]["bucket"].alias("bucket"), b["detail"]["object"].alias("object")).alias("s3"),
+    )
+    records = F.coalesce(b["Records"], F.when(b["detail"].isNotNull(), F.array(detail)))
+    return p.select("message_id", "received_at", F.explode(records).alias("r")).select(
         "message_id",
         "received_at",
         F.col("r.s3.bucket.name").alias("bucket"),
@@ -90,28 +98,19 @@ def parse_file_events(messages: DataFrame, body_col: str = "body") -> DataFrame:
         F.col("r.awsRegion").alias("region"),
         event_instant(F.col("r.eventTime")).alias("event_time"),
     )
-    detail = p.where(F.col("_b.Records").isNull() & F.col("_b.detail").isNotNull()).select(
-        "message_id",
-        "received_at",
-        F.col("_b.detail.bucket.name").alias("bucket"),
-        F.col("_b.detail.object.key").alias("object_key"),
-        F.col("_b.detail.object.size").alias("size"),
-        F.col("_b.detail.requester").alias("principal"),
-        F.col("_b.region").alias("region"),
-        event_instant(F.col("_b.time")).alias("event_time"),
-    )
-    return recs.unionByName(detail)
 
 
-def malformed_messages(messages: DataFrame, body_col: str = "body") -> DataFrame:
+def malformed_messages(messages: DataFrame, body_col: str = "body", keep_body: bool = False) -> DataFrame:
     """Deliveries whose body is not JSON ('not_json') or is JSON with neither
-    a Records array nor a detail object ('unknown_shape')."""
+    a Records array nor a detail object ('unknown_shape'), with the body
+    itself when a dead-letter table is to keep it."""
     p = _parsed(messages, body_col)
     b = F.col("_b")
     reason = F.when(~_is_json(b), F.lit("not_json")).when(
         b["Records"].isNull() & b["detail"].isNull(), F.lit("unknown_shape")
     )
-    return p.select("message_id", "received_at", reason.alias("reason")).where(F.col("reason").isNotNull())
+    body = [F.col(body_col).alias("body")] if keep_body else []
+    return p.select("message_id", "received_at", reason.alias("reason"), *body).where(F.col("reason").isNotNull())
 
 
 def file_attributes(events: DataFrame, decode: bool = True, key_col: str = "object_key") -> DataFrame:
