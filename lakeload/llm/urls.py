@@ -1,7 +1,8 @@
 """Judge web addresses by rules, and by the words in them where no rule fits.
 
 Host names run words together.  Their names are cut into words by a unigram
-model (the most probable split under word counts), and a multinomial naive
+model (the most probable split under the counts of words in paths; whole names
+aren't evidence of words), and a multinomial naive
 Bayes model, learned from the addresses that rules decide, weighs the words of
 host and path.  Host names, words and weights stay distributed tables; a host
 with most of the pages is split once.
@@ -20,9 +21,15 @@ from lakeload.llm.common import table
 from lakeload.llm.exact_dedup import lower_ascii
 from lakeload.session import cut
 
-#: Words that mark unwanted sites by themselves, each worth this many sightings.
+#: Words that mark unwanted sites by themselves.
 UNWANTED = ["adult", "betting", "casino", "escort", "gambling", "lottery", "phishing", "pills", "poker", "porn", "sex", "spam", "warez", "xxx"]
+#: Blocked pages that each of them is worth when words are weighed: this many,
+#: or this share of all pages if that is more.
 SIGHTINGS = 50
+SHARE_OF_PAGES = 0.01
+#: Share of all path words that each of them counts for when names are cut.  One
+#: of three letters is then cut out only beside other known words ("essex").
+SHARE_OF_WORDS = 0.0005
 LONGEST_WORD = 20
 
 
@@ -49,7 +56,7 @@ def apply_rules(host: Column, path: Column, rules: list[Rule]) -> tuple[Column,
     return rule, verdict
 
 
-def best_split(name: str, counts: dict[str, int], total: int) -> list[str]:
+def best_split(name: str, counts: dict[str, float], total: int) -> list[str]:
     """Most probable words whose concatenation is ``name``.  A word that isn't
     counted costs ten times more for each of its letters."""
     best: list[tuple[float, int]] = [(0.0, 0)]
@@ -93,6 +100,16 @@ def split_names(names: DataFrame, counts: DataFrame) -> DataFrame:
     return known.agg(held.alias("known")).mapInArrow(_splitter(total), "name string, words array<string>")
 
 
+def word_counts(said: DataFrame, unwanted: list[str]) -> DataFrame:
+    """(word, n) for cutting names, from the words of paths (word, pages).
+    Numbers and codes of one or two letters ("en") are left out: they are so
+    common in paths that they would be cut out of any name."""
+    said = cut(said.where(F.length("word") > 2).groupBy("word").agg(F.sum("pages").cast("double").alias("n")))
+    share = SHARE_OF_WORDS * ((said.agg(F.sum("n")).first()[0] or 0) + 1)
+    marked = said.sparkSession.createDataFrame([(w, share) for w in unwanted], "word string, n double")
+    return said.unionByName(marked).groupBy("word").agg(F.sum("n").alias("n"))
+
+
 def _tokens(text: Column) -> Column:
     """Words of an address part between signs; numbers count as one word."""
     found = F.split(F.lower(text), r"[^\p{L}\p{N}]+")
@@ -114,17 +131,15 @@ def judge(pages: DataFrame, rules: list[Rule], unwanted: list[str] = UNWANTED) -
     seen = cut(rows.groupBy("host", "path", "decided").agg(F.count("*").alias("pages")))
     hosts = seen.select("host").distinct().withColumn("name", F.explode(F.array_distinct(_tokens(F.regexp_replace("host", r"\.?[^.]*$", "")))))
     said = seen.select(F.explode(_tokens(F.col("path"))).alias("word"), "pages")
-    marked = pages.sparkSession.createDataFrame([(w, SIGHTINGS) for w in unwanted], "word string, pages long")
-    counts = said.unionByName(hosts.select(F.col("name").alias("word"), F.lit(1).cast("long").alias("pages"))).unionByName(marked)
-    counts = cut(counts.groupBy("word").agg(F.sum("pages").alias("n")))
-    names = split_names(hosts.select("name").distinct(), counts)
+    names = split_names(hosts.select("name").distinct(), cut(word_counts(said, unwanted)))
     of_host = cut(hosts.join(names, "name").select("host", F.explode("words").alias("word")))
     words = seen.join(of_host, "host").select("host", "path", "decided", "pages", "word")
     words = cut(words.unionByName(seen.select("host", "path", "decided", "pages", F.explode(_tokens(F.col("path"))).alias("word"))))
 
     blocked = F.sum(F.when(F.col("decided") == "block", F.col("pages")).otherwise(0))
     allowed = F.sum(F.when(F.col("decided") == "allow", F.col("pages")).otherwise(0))
-    seeds = marked.withColumn("decided", F.lit("block"))
+    sightings = max(SIGHTINGS, int(SHARE_OF_PAGES * (seen.agg(F.sum("pages")).first()[0] or 0)))
+    seeds = pages.sparkSession.createDataFrame([(w, sightings, "block") for w in unwanted], "word string, pages long, decided string")
     learned = words.where("decided is not null").select("word", "pages", "decided").unionByName(seeds)
     learned = cut(learned.groupBy("word").agg(blocked.alias("b"), allowed.alias("a")))
     b, a, v = (float(x or 0) for x in learned.agg(F.sum("b"), F.sum("a"), F.count("*")).first())

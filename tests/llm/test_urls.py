@@ -52,3 +52,17 @@ def test_parts_rules_and_words(spark):
         assert r.verdict in ((verdict,) if verdict else ("allow", "block")), r
         assert (r.score is None) == (rule is not None)
     assert urls.judge(df.where("false"), URL_RULES).count() == 0
+
+
+def test_names_are_cut_beside_many_other_words(spark):
+    prepare(spark)
+    asked = ["spamcasino", "essex", "gardenpoker", "ththen"]
+    # Made-up sites: many pages with words and codes in their paths.
+    plain = spark.range(20_000).selectExpr("id + 100 page_id", "concat('http://shop', id % 50, '.com/en/garden/w', id % 997 + 100, '/', id) url")
+    df = plain.unionByName(spark.createDataFrame([(k, f"http://{name}.org/a") for k, name in enumerate(asked)], plain.schema))
+    got = {r.page_id: r.verdict for r in urls.judge(df, URL_RULES).where("page_id < 100").collect()}
+    assert got[0] == got[2] == "block" and got[1] == got[3] == "allow"
+    counts = urls.word_counts(spark.createDataFrame([("garden", 9), ("en", 5000), ("0", 5000)], "word string, pages long"), urls.UNWANTED)
+    names = spark.createDataFrame([(a,) for a in asked], "name string")
+    got = {r.name: r.words for r in urls.split_names(names, counts).collect()}
+    assert got == {"spamcasino": ["spam", "casino"], "essex": ["essex"], "gardenpoker": ["garden", "poker"], "ththen": ["ththen"]}
