@@ -1,7 +1,6 @@
 """An n-gram language model over a corpus, as a compact trie in shared files.
 
-Spark counts words, then pairs, then triples.  Pairs and triples that occur
-once are left out, and a triple is only counted if both its pairs were kept.
+Spark counts words, then pairs, then triples, all of them.
 Probabilities are interpolated with absolute discounting:
 
     p(w | context) = max(c - D, 0) / c(context) + rest(context) * p(w | shorter)
@@ -222,8 +221,7 @@ def _count(gram: np.ndarray, last: np.ndarray):
 
 
 def _counter(model: Model, order: int):
-    """Counts entries of the next level in each batch.  Pairs and triples can
-    only occur twice if their words and pairs do."""
+    """Counts entries of the next level in each batch."""
 
     def count(batches):
         for batch in batches:
@@ -232,9 +230,8 @@ def _counter(model: Model, order: int):
                 yield _count(hashes, np.zeros(len(hashes), np.int64))
                 continue
             last = word_ids(model, hashes)
-            if order == 2:
-                entry = np.where(counts_of(model.words, last) > 1, last, -1)
-            else:
+            entry = last
+            if order == 3:
                 entry, last, _, _ = look_up(model.pairs, _shifted(last, first), last)
             context = _shifted(entry, first)
             at = np.flatnonzero((context >= 0) & (entry >= 0))
@@ -315,8 +312,7 @@ def train(docs: DataFrame) -> Model:
     folder, model = work_dir(docs.sparkSession, "language-model"), Model()
     for order, level in enumerate(("words", "pairs", "triples"), 1):
         rows = texts.mapInArrow(_counter(model, order), "gram long, last long, n long")
-        rows = rows.groupBy("gram", "last").agg(F.sum("n").alias("n"))
-        rows = cut(rows if order == 1 else rows.where("n > 1"))
+        rows = cut(rows.groupBy("gram", "last").agg(F.sum("n").alias("n")))
         ranges = rows.repartitionByRange("gram").sortWithinPartitions("gram", "last")
         written = ranges.mapInArrow(_writer(folder, model, order), "name string, low long, size long, tokens long").collect()
         parts, base = [], 0

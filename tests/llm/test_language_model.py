@@ -26,18 +26,17 @@ def reference(texts):
     """The same model by dictionaries."""
     split = [(t or "").encode().lower().split() + [lm.END] for t in texts]
     grams = [Counter(tuple(s[i : i + k]) for s in split for i in range(len(s) - k + 1)) for k in (1, 2, 3)]
-    kept = [grams[0], *({g: c for g, c in x.items() if c > 1} for x in grams[1:])]
     total, size = sum(grams[0].values()), len(grams[0])
 
     def p(gram):
         if len(gram) == 1:
             return (grams[0][gram] + 1) / (total + size + 1)
         context = gram[:-1]
-        known = kept[len(context) - 1].get(context, 0)
+        known = grams[len(context) - 1].get(context, 0) if context[-1] != lm.END else 0
         if not known:
             return p(gram[1:])
-        after = [c - lm.DISCOUNT for g, c in kept[len(context)].items() if g[:-1] == context]
-        return max(kept[len(context)].get(gram, 0) - lm.DISCOUNT, 0) / known + (1 - sum(after) / known) * p(gram[1:])
+        after = [c - lm.DISCOUNT for g, c in grams[len(context)].items() if g[:-1] == context]
+        return max(grams[len(context)].get(gram, 0) - lm.DISCOUNT, 0) / known + (1 - sum(after) / known) * p(gram[1:])
 
     return p, grams[0], total, size
 
