@@ -133,7 +133,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, least_z: float
 
     @F.arrow_udf("long")
     def surface(texts: pa.Array) -> pa.Array:
-        return pa.array([min(map(hash_five, *(split[k:] for k in range(5))), default=len(split)) for split in map(bare_words, texts.to_pylist())], pa.int64())
+        return pa.array([fingerprint(bare_words(t)) for t in texts.to_pylist()], pa.int64())
 
     train = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
     train = cut(train.select("text", "label", surface("text").alias("surface")))
@@ -163,6 +163,11 @@ def hash_five(*five: bytes) -> int:
     return crc32(b" ".join(five))
 
 
+def fingerprint(ws: list[bytes]) -> int:
+    """Least hash of five words in a row, or of all words if there are fewer."""
+    return min(map(hash_five, *(ws[k:] for k in range(5)))) if len(ws) >= 5 else hash_five(*ws)
+
+
 def _extreme_values(best: list[tuple[float, int]]) -> tuple[float, float]:
     """Scale and log K such that the best passage of a harmless text of n
     words exceeds a score with a chance of K n exp(-scale * score).  Where few

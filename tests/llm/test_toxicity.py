@@ -54,6 +54,15 @@ def test_held_out_accuracy_and_odd_rows(spark):
     assert len(s) == 1 and (s[0].start, s[0].end) == (60_000, 60_003)
 
 
+def test_learns_from_short_texts(spark):
+    # Made-up comments of three words; "vile..." stands for abusive ones.
+    prepare(spark)
+    rows = [(k, f"w{k % 37} {'vile' if k % 3 == 0 else 'kind'}{k % 11} w{k % 41}", int(k % 3 == 0)) for k in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    model = toxicity.fit(docs.drop("label"), docs.select("doc_id", "label"))
+    assert model.weights[b"vile*"] > 0 > model.weights[b"kind*"]
+
+
 def test_without_labels(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     none = spark.createDataFrame([], "doc_id long, label int")
