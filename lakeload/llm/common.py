@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,3 +55,19 @@ def bare_words(text: str) -> list[bytes]:
 
 def table(schema: pa.Schema, *columns) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+
+
+#: Bytes of text that a worker's arrays hold at once; a longer text is alone.
+SLICE_BYTES = 4 << 20
+
+
+def slices(batches: Iterable[pa.RecordBatch], key: str = "doc_id") -> Iterator[tuple[list, list[str]]]:
+    """(ids, texts) of consecutive rows with ``SLICE_BYTES`` of text or so, so
+    that long texts don't add up in a worker."""
+    for batch in batches:
+        size = pc.cumulative_sum(pc.cast(pc.binary_length(batch.column("text")), pa.int64()))
+        part = np.asarray(size) // SLICE_BYTES
+        edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
+        for a, b in zip(edges, edges[1:]):
+            if b > a:
+                yield batch.column(key)[a:b].to_pylist(), batch.column("text")[a:b].to_pylist()

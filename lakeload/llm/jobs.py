@@ -12,8 +12,9 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeload.llm import contamination, exact_dedup, language_model, packing, passages, records, simhash, token_counts, toxicity, urls
+from lakeload.llm import alignment, contamination, exact_dedup, language_model, packing, passages, records, resampling, simhash, token_counts, toxicity, urls
 from lakeload.llm.common import id_fold, prepare, read_table
+from lakeload.session import cut
 
 
 def tokenizer_file(name: str) -> bytes:
@@ -133,3 +134,24 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages that several documents share, and which occurrence stays."""
     return passages.repeated_passages(read_table(prepare(spark), folder, "documents"))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw a quarter of the documents, weighted towards the benchmark's words."""
+    docs, target = (read_table(prepare(spark), folder, name) for name in ("documents", "benchmark"))
+    drawn = resampling.resample(docs, target.select(F.col("item_id").alias("doc_id"), "text"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a word-piece tokenizer correspond in
+    every document."""
+    docs = read_table(prepare(spark), folder, "documents")
+    found = alignment.align(docs, tokenizer_file("byte_bpe_50k.json").decode(), tokenizer_file("piece_bpe_32k.model"))
+    written = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    found = cut(found.select("doc_id", "n_a", "n_b", "n_links", "pairs", written.alias("groups_sha256")))
+    s = alignment.link_scores(F.col("pairs"), alignment.pair_counts(found))
+    scored = found.withColumn("s", s)
+    return scored.select(
+        "doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", F.col("s.n_best").alias("n_best"), F.col("s.count_sum").alias("count_sum"), "groups_sha256"
+    )
