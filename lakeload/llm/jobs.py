@@ -12,7 +12,7 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeload.llm import alignment, contamination, exact_dedup, language_model, packing, passages, records, resampling, simhash, token_counts, toxicity, urls
+from lakeload.llm import alignment, contamination, exact_dedup, language_model, line_labels, packing, passages, records, resampling, simhash, token_counts, toxicity, urls
 from lakeload.llm.common import id_fold, prepare, read_table
 from lakeload.session import cut
 
@@ -155,3 +155,13 @@ def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(
         "doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", F.col("s.n_best").alias("n_best"), F.col("s.count_sum").alias("count_sum"), "groups_sha256"
     )
+
+
+def quality_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are mostly content, learned from two thirds of the
+    quality labels; the rest measures it."""
+    docs = read_table(prepare(spark), folder, "documents")
+    labels = read_table(spark, folder, "labels").where(id_fold(F.col("doc_id"), 3) != 1)
+    field = line_labels.fit(docs, labels.select("doc_id", F.col("quality").alias("label")))
+    judged = line_labels.judge(docs, field)
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "content_words")
