@@ -26,12 +26,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeload.llm.common import slices, table, text_of
-from lakeload.llm.encoding import CACHE_PIECES, TextEncoder
+from lakeload.llm.encoding import TextEncoder
 
 #: Bytes between the places where a long text is cut into lanes.
-LANE = 4096
+LANE = 1024
+#: Bytes of text that are aligned at once, and words whose ids a worker keeps
+#: for each tokenizer.  Both libraries and their words share a worker's memory.
+ALIGNED_BYTES, CACHE_PIECES = 1 << 20, 100_000
 #: Links that a worker holds before it adds them up.
-HELD_LINKS = 4_000_000
+HELD_LINKS = 2_000_000
 _SPACE = "▁"
 
 
@@ -178,7 +181,7 @@ def _align(spec, model):
 
     def align(batches):
         aligner = aligner_of(spec.value, model.value)
-        for ids, texts in slices(batches):
+        for ids, texts in slices(batches, size=ALIGNED_BYTES):
             rows = aligner.align(texts)
             pairs = [p.astype("<i8").tobytes() for p in rows["pairs"]]
             yield table(schema, ids, rows["n_a"], rows["n_b"], rows["n_links"], rows["groups"], pairs)

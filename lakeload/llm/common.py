@@ -61,12 +61,12 @@ def table(schema: pa.Schema, *columns) -> pa.RecordBatch:
 SLICE_BYTES = 4 << 20
 
 
-def slices(batches: Iterable[pa.RecordBatch], key: str = "doc_id") -> Iterator[tuple[list, list[str]]]:
-    """(ids, texts) of consecutive rows with ``SLICE_BYTES`` of text or so, so
+def slices(batches: Iterable[pa.RecordBatch], key: str = "doc_id", size: int = SLICE_BYTES) -> Iterator[tuple[list, list[str]]]:
+    """(ids, texts) of consecutive rows with ``size`` bytes of text or so, so
     that long texts don't add up in a worker."""
     for batch in batches:
-        size = pc.cumulative_sum(pc.cast(pc.binary_length(batch.column("text")), pa.int64()))
-        part = np.asarray(size) // SLICE_BYTES
+        total = pc.cumulative_sum(pc.cast(pc.binary_length(batch.column("text")), pa.int64()))
+        part = np.asarray(total) // size
         edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
         for a, b in zip(edges, edges[1:]):
             if b > a:
