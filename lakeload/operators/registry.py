@@ -41,18 +41,27 @@ def event_id() -> F.Column:
 
 
 def registered_events(registry: DataFrame) -> DataFrame:
-    """(bucket, key_path, created) of registered file events, at the
-    millisecond precision that event times carry, so an event already in the
-    registry matches it even when the stored time has more digits."""
-    return registry.select(
-        "bucket", "key_path", F.date_trunc("millisecond", F.col("created")).alias("created")
-    ).distinct()
+    """Registered file events, as :func:`unregistered` looks them up: event
+    times carry milliseconds or whole seconds only, while the stored time may
+    have more digits, so each one is known at both precisions."""
+    seconds, exact = (
+        registry.select("bucket", "key_path", F.date_trunc(unit, F.col("created")).alias("created"), F.lit(unit == "second").alias("whole"))
+        for unit in ("second", "millisecond")
+    )
+    return seconds.unionByName(exact).distinct()
+
+
+def unregistered(events: DataFrame, known: DataFrame) -> DataFrame:
+    """File events that are not among the ``known`` ones.  An event is known by
+    a registered time in the same millisecond or, if its own time is a whole
+    second, in the same second."""
+    whole = F.col("created") == F.date_trunc("second", F.col("created"))
+    return events.withColumn("whole", whole).join(known, [*EVENT_KEY, "whole"], "left_anti").drop("whole")
 
 
 def new_registrations(messages: DataFrame, registry: DataFrame | None, job_id: str) -> DataFrame:
     """One registry row per distinct (bucket, key_path, created) announced
-    by the messages and not yet in ``registry`` (compared at millisecond
-    precision); state Registered.
+    by the messages and not yet in ``registry``; state Registered.
     Redeliveries collapse; owner, region and size come from one of the
     event's deliveries.  Events without bucket, key or time are left out."""
     ev = file_attributes(parse_file_events(messages)).withColumnRenamed("event_time", "created")
@@ -61,7 +70,7 @@ def new_registrations(messages: DataFrame, registry: DataFrame | None, job_id: s
         F.min(F.struct("owner_acc", "region", F.col("size").alias("file_size"))).alias("_any"),
     )
     if registry is not None:
-        grouped = grouped.join(registered_events(registry), EVENT_KEY, "left_anti")
+        grouped = unregistered(grouped, registered_events(registry))
     return grouped.select(
         event_id().alias("id"),
         F.col("_any.owner_acc").alias("owner_acc"),
@@ -173,3 +182,30 @@ def registry_reconcile(landed: DataFrame, registry: DataFrame, root: str = "file
     return j.select("key", status.alias("status"), F.coalesce("rows", F.lit(0)).cast("long").alias("rows")).where(
         F.col("status").isNotNull()
     )
+
+
+def state_history(log: DataFrame, registry: DataFrame, now, max_age_hours: float = 24.0) -> DataFrame:
+    """Per registry id in the change log, its states and jobs in the order
+    (changed_at, change_id), however the log is stored.
+
+    ``claims`` counts the times a run took the file; more than one means that
+    it flaps.  ``purged`` files are no longer in ``registry``; ``stuck`` ones
+    are, and were left Running or Ready for over ``max_age_hours``.  One row
+    holds all changes of its file, which is what an audit reads."""
+    change = F.struct("changed_at", "change_id", "state", "job_id", "key_path")
+    files = log.groupBy("registry_id").agg(F.sort_array(F.collect_list(change)).alias("c"), F.count_if(F.col("state") == "Running").alias("claims"))
+    kept = registry.select(F.col("id").alias("registry_id"), F.lit(False).alias("purged")).distinct()
+    last = F.element_at("c", -1)
+    cutoff = F.timestamp_micros(F.unix_micros(F.lit(now).cast("timestamp")) - F.lit(int(max_age_hours * 3600 * 1_000_000)))
+    waiting = last["state"].isin("Running", "Ready") & (last["changed_at"] < cutoff)
+    purged = F.coalesce("purged", F.lit(True))
+    return files.join(kept, "registry_id", "left").select(
+        "registry_id",
+        last["key_path"].alias("key_path"),
+        F.col("c.state").alias("states"),
+        F.col("c.job_id").alias("job_ids"),
+        "claims",
+        last["changed_at"].alias("last_changed"),
+        purged.alias("purged"),
+        F.coalesce(~purged & waiting, F.lit(False)).alias("stuck"),
+    )

@@ -8,6 +8,8 @@ registry, the archive) also write it under the session's work folder.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,15 +73,19 @@ def register_messages(
     spark: SparkSession, tables_dir: str, job_id: str = DEFAULT_JOB_ID, registry_dir: str | None = None
 ) -> DataFrame:
     """New registry rows for every distinct file event not yet registered,
-    appended to a registry table; malformed deliveries go to dead letters."""
+    appended to the additions kept in ``registry_dir``, so a second run there
+    adds nothing; malformed deliveries go to dead letters."""
     lake = Lake(spark, tables_dir)
     msgs = events.with_parsed_body(lake.messages).persist()
-    fresh = reg.new_registrations(msgs, lake.table("file_registry"), job_id)
-    folder = registry_dir or lake.work("registry-additions")
-    loc = warehouse.write_load(fresh, folder)
+    folder, run_id = registry_dir or lake.work("registry-additions"), f"run-{uuid.uuid4().hex}"
+    known = lake.table("file_registry").select(*reg.EVENT_KEY)
+    added = warehouse.read_rows(spark, folder)
+    if added is not None:
+        known = known.unionByName(added.select(*reg.EVENT_KEY))
+    warehouse.append_rows(reg.new_registrations(msgs, known, job_id), folder, run_id)
     warehouse.write_load(events.malformed_messages(msgs), lake.work("dead-letter"))
     msgs.unpersist()
-    return spark.read.parquet(f"{loc}/data")
+    return warehouse.read_rows(spark, folder).where(F.col("run_id") == run_id).select(*reg.REGISTRY_COLS)
 
 
 def register_files(
@@ -139,6 +145,11 @@ def file_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.file_size_quantiles(Lake(spark, tables_dir).table("file_registry"))
 
 
+def registry_state_history(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW, max_age_hours: float = 24.0) -> DataFrame:
+    lake = Lake(spark, tables_dir)
+    return reg.state_history(lake.table("registry_log"), lake.table("file_registry"), now, max_age_hours)
+
+
 # -- landing listing ------------------------------------------------------
 
 

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakeload.operators.registry import REGISTRY_COLS, event_id, registered_events
+from lakeload.operators.registry import REGISTRY_COLS, event_id, registered_events, unregistered
+from lakeload.session import cut
 from lakeload.sources.events import file_attributes, parse_file_events
 
 MESSAGE_SCHEMA = "message_id string, received_at timestamp, receive_count int, body string"
@@ -100,10 +101,11 @@ def start_stream_register(
     ev = file_attributes(parse_file_events(stream)).withColumnRenamed("event_time", "created")
     ev = ev.where(F.col("bucket").isNotNull() & F.col("key_path").isNotNull() & F.col("created").isNotNull())
     distinct = ev.dropDuplicates(["bucket", "key_path", "created"])
-    known = registered_events(registry)
+    # Written once, so that micro-batches don't work the registry through again.
+    known = cut(registered_events(registry))
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        fresh = batch.join(known, ["bucket", "key_path", "created"], "left_anti").select(
+        fresh = unregistered(batch, known).select(
             event_id().alias("id"),
             "owner_acc",
             "bucket",

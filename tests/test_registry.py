@@ -1,9 +1,12 @@
 """Registry transitions and reports."""
 
-from datetime import datetime
+import json
+import random
+from datetime import datetime, timedelta
 
 from lakeload.operators import registry as reg
 from lakeload.operators.quality import scd2_integrity
+from lakeload.plans import lake_jobs
 
 REG = "id bigint, owner_acc string, bucket string, region string, key_path string, file string, file_size bigint, file_ext string, created timestamp, state string, job_id string, last_updated timestamp"
 
@@ -72,3 +75,40 @@ def test_integrity_does_not_depend_on_buckets(spark, data_dir):
     fine = sorted(tuple(x) for x in scd2_integrity(h, ["film_id"], bucket_seconds=1).collect())
     coarse = sorted(tuple(x) for x in scd2_integrity(h, ["film_id"], bucket_seconds=10**9).collect())
     assert fine == coarse and len(fine) > 0
+
+
+def _message(n, key, time):
+    record = {"eventTime": time, "s3": {"bucket": {"name": "b"}, "object": {"key": key, "size": 1}}}
+    return f"m{n}", datetime(2026, 3, 2), 1, json.dumps({"Records": [record]})
+
+
+def test_events_match_registered_times_of_either_precision(spark, tmp_dir):
+    # Made-up events: the registry stores a whole second as 7.25 s and so on.
+    second = datetime(2026, 3, 2, 0, 0, 7)
+    registry = [(n, "o", "b", None, key, key, 1, "", second + timedelta(microseconds=us), "Registered", "j", None) for n, key, us in
+                [(1, "a", 250_000), (2, "b", 250_400), (3, "c", 0), (4, "d", 250_400)]]
+    events = [("a", "07.000Z"), ("b", "07.250Z"), ("c", "07.001Z"), ("d", "07.251Z"), ("a", "08.000Z"), ("e", "07Z")]
+    messages = [_message(n, key, f"2026-03-02T00:00:{time}") for n, (key, time) in enumerate(events)]
+    spark.createDataFrame(registry, REG).write.parquet(f"{tmp_dir}/file_registry.parquet")
+    spark.createDataFrame(messages, "message_id string, received_at timestamp, receive_count int, body string").write.parquet(
+        f"{tmp_dir}/file_messages.parquet"
+    )
+    added = lake_jobs.register_messages(spark, tmp_dir, registry_dir=f"{tmp_dir}/additions").collect()
+    assert sorted((r.key_path, r.created.second, r.created.microsecond) for r in added) == [
+        ("a", 8, 0), ("c", 7, 1000), ("d", 7, 251_000), ("e", 7, 0)
+    ]
+    assert lake_jobs.register_messages(spark, tmp_dir, registry_dir=f"{tmp_dir}/additions").count() == 0
+
+
+def test_state_history_of_shuffled_changes(spark):
+    start, changes = datetime(2026, 5, 1), []
+    story = {1: ["Registered", "Running", "Failed", "Registered", "Running"], 3: ["Registered", "Running"], 4: ["Ready"], 50: ["Registered"]}
+    for i, states in story.items():
+        # Two changes in a row share their time; the number then decides.
+        changes += [(100 * i + n, i, f"land/{i}-{n}", s, f"j{n}", start + timedelta(days=n // 2)) for n, s in enumerate(states)]
+    random.Random(2).shuffle(changes)
+    log = spark.createDataFrame(changes, "change_id bigint, registry_id bigint, key_path string, state string, job_id string, changed_at timestamp")
+    got = {r.registry_id: r for r in reg.state_history(log, _registry(spark), start + timedelta(days=2), 24).collect()}
+    assert {i: r.states for i, r in got.items()} == story
+    assert got[1].job_ids == ["j0", "j1", "j2", "j3", "j4"] and got[1].key_path == "land/1-4"
+    assert [(got[i].claims, got[i].purged, got[i].stuck) for i in (1, 3, 4, 50)] == [(2, False, False), (1, False, True), (0, False, True), (0, True, False)]
