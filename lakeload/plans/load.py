@@ -12,6 +12,7 @@ nothing.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -203,7 +204,7 @@ def _merge(spark, spec, table_dir, batch, todo, existing, applied, initial) -> L
         .select("file_id", "rows_read")
         .distinct()
     )
-    if existing is not None and not batch.rows.take(1):
+    if existing is not None and loaded_ids.isEmpty():
         return LoadResult(existing, log, warehouse.latest_load(spark, table_dir))
     result = apply_batch(start.select(*target_schema(spec).names), batch.rows, spec)
     ledger = loaded_ids if applied is None else applied.unionByName(loaded_ids)
@@ -229,3 +230,34 @@ def first_load(files: DataFrame, spec: TableSpec, table_dir: str, load_ts) -> Da
     loc = warehouse.create_table(data, table_dir, ids)
     rows.unpersist()
     return spark.read.parquet(f"{loc}/data")
+
+
+def back_out(files: DataFrame, spec: TableSpec, table_dir: str, load_ts, path: str, initial: DataFrame | None = None) -> DataFrame:
+    """Rebuild a target as if the file ``path`` had never been loaded.
+
+    All other files that the table has applied (all of ``files``, where it
+    doesn't exist yet) are applied again to ``initial``, in the same order and
+    with the stamps they had.  The new rows replace the table in one load.  Its
+    ledger keeps the file, so later loads skip it, and ``backed_out`` beside the
+    loads records it, so later rebuilds leave it out too.  A file that was never
+    applied changes nothing."""
+    spark = files.sparkSession
+    files = files.withColumn("file_id", file_id())
+    applied = warehouse.applied_files(spark, table_dir)
+    if applied is not None:
+        files = files.join(applied.select("file_id"), "file_id", "left_semi")
+    batch = read_batch(files, spec, load_ts)
+    try:
+        loaded = cut(batch.log.where("outcome = 'loaded'").select("path", "rows_read").join(files.select("path", "file_id"), "path").distinct())
+        record = f"{table_dir.rstrip('/')}/backed_out"
+        # Recorded first: a rebuild that stops midway is finished by the next.
+        warehouse.append_rows(loaded.where(F.col("path") == path).select("file_id"), record, f"run-{uuid.uuid4().hex}")
+        gone = loaded.join(warehouse.read_rows(spark, record, "file_id string"), "file_id", "left_semi").select("path")
+        start = initial if initial is not None else empty_target(spark, spec)
+        rows = batch.rows.join(gone, "path", "left_anti")
+        rebuilt = apply_batch(start.select(*target_schema(spec).names), rows, spec)
+        ledger = loaded.select("file_id", "rows_read")
+        loc = warehouse.write_load(rebuilt, table_dir, ledger if applied is None else applied.unionByName(ledger))
+        return spark.read.parquet(f"{loc}/data")
+    finally:
+        batch.held.unpersist()

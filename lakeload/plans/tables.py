@@ -15,8 +15,9 @@ from lakeload.functions.changes import any_differs
 from lakeload.operators import scd
 from lakeload.operators.quality import bad_record_counts, duplicate_keys
 from lakeload.operators.reports import approx_key_cardinality
+from lakeload.operators.versions import table_changes, version_at
 from lakeload.plans.lake import DEFAULT_LOAD_TS, Lake
-from lakeload.plans.load import first_load, load_table, read_batch
+from lakeload.plans.load import back_out, first_load, load_table, read_batch
 from lakeload.sources import warehouse
 from lakeload.sources.delimited import CORRUPT_COL, POS_COL, files_with_repeats
 
@@ -137,6 +138,35 @@ def film_merge_batches(lake: Lake, load_ts=DEFAULT_LOAD_TS, table_dir: str | Non
     return result.target
 
 
+def film_change_feed(lake: Lake, load_ts=DEFAULT_LOAD_TS) -> DataFrame:
+    """What a copy of the film history must remove and add after a load.
+
+    A load leaves versions that ended before it as they are, so neither side
+    reads them."""
+    after = film_merge_batches(lake, load_ts)
+    ended = F.col("end_date")
+    touched = F.col("is_current") | F.col("is_current").isNull() | ended.isNull() | (ended >= F.lit(load_ts).cast("timestamp"))
+    return table_changes(history(lake).select(*after.columns).where(touched), after.where(touched))
+
+
+def film_without_extract(lake: Lake, path: str | None = None, load_ts=DEFAULT_LOAD_TS, table_dir: str | None = None) -> DataFrame:
+    """The film history rebuilt without one wrongly delivered file; without a
+    ``path``, the first file that a load applies."""
+    if path is None:
+        first = earliest_clean_file(lake, FILM).first()
+        path = first.path if first else ""
+    return back_out(lake.files_for(FILM), lake.spec(FILM), table_dir or lake.work("film"), load_ts, path, initial=history(lake))
+
+
+def reviews_at_film_version(lake: Lake, load_ts=DEFAULT_LOAD_TS) -> DataFrame:
+    """Every loaded review with the film version valid when it was written."""
+    reviews = type1_table_load(lake, REVIEW, load_ts).select("review_id", "film_id", "rating", "reviewed_at")
+    films = history(lake).withColumn("film_id", F.col("film_id").cast("string"))
+    found = version_at(reviews, "reviewed_at", films, "film_id", ["status", "original_language"])
+    v = F.col("version")
+    return found.select(*reviews.columns, v["effective_date"].alias("version_from"), v["status"].alias("status"), v["original_language"].alias("original_language"))
+
+
 def film_change_summary(lake: Lake, load_ts=DEFAULT_LOAD_TS, log_dir: str | None = None) -> DataFrame:
     """Per applied film file: rows that were new keys, changed, unchanged or
     NULL keys, judged against the target just before that file.
