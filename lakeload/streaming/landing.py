@@ -1,105 +1,80 @@
 """Incremental ingestion of landed files as they arrive.
 
-The landing folder is read as a stream of files (Spark's binaryFile source,
-oldest first, at most ``max_files_per_trigger`` per micro-batch).  Each
-micro-batch runs one ingest over its files; each target's ledger of
-applied files makes a replayed batch a no-op, and the stream checkpoint
-makes a restart read nothing twice.
-
-Spark's file sources skip empty files and names that start with '.' or '_'.
-Those are found by listing the folder, and join the next micro-batch.
+The stream runs a micro-batch whenever the landing folder has changed.  It
+lists the folder, leaves out the files in the stream's log, and ingests the
+rest in (modification_time, path) order, at most ``max_files`` in one run, so
+the targets equal those of an ordered batch pass.  A run is named after its
+files: when a micro-batch is replayed after a stop, finished runs are in the log
+and a half-finished one adds nothing twice.
 """
 
 from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeload.plans.ingest import Warehouse, ingest_files, table_summary
 from lakeload.plans.lake import DEFAULT_LOAD_TS, Lake
-from lakeload.session import cut
 from lakeload.sources import warehouse
 from lakeload.sources.files import list_files, read_files
+from lakeload.sources.folder_changes import folder_changes
 
-
-def landing_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 10) -> DataFrame:
-    schema = "path string, modificationTime timestamp, length bigint, content binary"
-    return (
-        spark.readStream.format("binaryFile")
-        .schema(schema)
-        .option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .load(folder)
-    )
+LOG = "path string, modification_time timestamp, table_id int, outcome string, rows_read long"
 
 
-def skipped_files(spark: SparkSession, folder: str, root: str) -> DataFrame:
-    """location, length and modification_time of the files under ``folder``
-    that a file stream never gives; their locations start with ``root``."""
-    hidden = F.expr(f"substr(location, {len(root) + 1})").rlike("(^|/)[._]")
-    return list_files(spark, folder).where(hidden | (F.col("length") == 0))
+def stream_log(lake: Lake, wh: Warehouse) -> DataFrame:
+    """Every file the stream has ingested, with its outcome and run."""
+    log = warehouse.read_rows(lake.spark, f"{wh.root}/stream_log", LOG)
+    return log if log is not None else lake.spark.createDataFrame([], f"{LOG}, run_id string")
 
 
 def start_stream_ingest(
     lake: Lake,
-    stream: DataFrame,
     wh: Warehouse,
     checkpoint: str,
     physical_root: str,
     alias: str,
     load_ts=DEFAULT_LOAD_TS,
+    max_files: int = 1000,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Ingest each micro-batch of landed files.  Paths under
-    ``physical_root`` are known in the lake under ``alias``."""
+    """Ingest what lands under ``physical_root``, whose files are known in the
+    lake under ``alias``.  With ``available_now`` the query ends once all files
+    that are there have been taken."""
     root = physical_root.rstrip("/") + "/"
     if root.startswith("/"):
         root = "file:" + root
 
-    # Batches are numbered per checkpoint, so its name tells streams apart.
-    stream_id = hashlib.sha256(checkpoint.encode()).hexdigest()
-
-    taken = f"{wh.root}/stream_skipped"
+    def next_run() -> list:
+        listed = list_files(lake.spark, physical_root)
+        listed = listed.withColumn("path", F.concat(F.lit(alias), F.expr(f"substr(location, {len(root) + 1})")))
+        todo = listed.join(stream_log(lake, wh), ["path", "modification_time"], "left_anti")
+        return todo.select("path", "modification_time", "length", "location").orderBy("modification_time", "path").limit(max_files).collect()
 
     def run(batch: DataFrame, epoch_id: int) -> None:
-        run_id = f"stream-{stream_id}-{epoch_id:012d}"
-        skipped = skipped_files(lake.spark, physical_root, root)
-        before = warehouse.read_rows(lake.spark, taken)
-        if before is not None:
-            before = before.where(F.col("run_id") != run_id)
-            skipped = skipped.join(before, ["location", "modification_time"], "left_anti")
-        skipped = cut(skipped.select("location", "modification_time", "length"))
-        streamed = batch.select(
-            F.col("path").alias("location"), F.col("modificationTime").alias("modification_time"), "length", "content"
-        )
-        files = streamed.unionByName(read_files(skipped))
-        files = files.withColumn("path", F.concat(F.lit(alias), F.expr(f"substr(location, {len(root) + 1})"))).persist()
-        try:
-            if files.take(1):
-                contents = files.select("path", "modification_time", "length", "content")
-                result = ingest_files(lake, files.drop("content"), wh, load_ts, run_id=run_id, contents=contents)
-                result.outcomes.write.mode("overwrite").parquet(f"{wh.root}/stream_log/epoch={epoch_id:012d}")
-                warehouse.append_rows(skipped.select("location", "modification_time"), taken, run_id)
-        finally:
-            files.unpersist()
-
-    q = stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
+        while rows := next_run():
+            files = lake.spark.createDataFrame(rows, "path string, modification_time timestamp, length long, location string")
+            names = "\n".join(f"{r.path}|{r.modification_time.timestamp()}" for r in rows)
+            run_id = f"stream-{hashlib.sha256(names.encode()).hexdigest()}"
+            result = ingest_files(lake, files, wh, load_ts, run_id=run_id, contents=read_files(files))
+            outcomes = result.outcomes.join(files.select("path", "modification_time"), "path")
+            warehouse.append_rows(outcomes.select("path", "modification_time", "table_id", "outcome", "rows_read"), f"{wh.root}/stream_log", run_id)
+
+    changes = folder_changes(lake.spark, physical_root)
+    q = changes.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     q = q.trigger(availableNow=True) if available_now else q.trigger(processingTime="1 minute")
     return q.start()
 
 
 def stream_summary(lake: Lake, wh: Warehouse) -> DataFrame:
     """Per target table after the stream: files loaded and failed, rows."""
-    spark = lake.spark
-    outcomes = spark.read.parquet(f"{wh.root}/stream_log")
-    latest = outcomes.groupBy("path").agg(F.max_by(F.struct("table_id", "outcome"), "epoch").alias("_o"))
-    outcomes = latest.select("path", "_o.table_id", "_o.outcome")
+    latest = stream_log(lake, wh).groupBy("path").agg(F.max_by(F.struct("table_id", "outcome"), "modification_time").alias("_o"))
     tables = {}
     for spec in lake.specs.values():
         folder = wh.table(spec)
-        if warehouse.complete_loads(spark, folder):
+        if warehouse.complete_loads(lake.spark, folder):
             tables[spec.table_nm] = folder
-    return table_summary(lake, outcomes, tables)
+    return table_summary(lake, latest.select("path", "_o.table_id", "_o.outcome"), tables)
