@@ -106,6 +106,7 @@ def preprocess_files(
             f"{staging_root}/excel",
             spec.delimiter or ",",
             spec.encoding or "UTF-8",
+            [kind for _, kind in spec.columns],
         )
         per_book = rows.groupBy("path").agg(
             F.first("error", ignorenulls=True).alias("error"), F.first("location", ignorenulls=True).alias("_loc")

@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 
 from lakeload.operators import registry as reg
 from lakeload.operators.archive import archive_files
+from lakeload.operators.catalogue import film_catalogue
 from lakeload.operators.preprocess import preprocess_files
 from lakeload.operators.reports import load_report
 from lakeload.operators.routing import route_files
+from lakeload.plans import tables as table_jobs
 from lakeload.plans.lake import DEFAULT_JOB_ID, DEFAULT_LOAD_TS, LAKE_ROOT, Lake
 from lakeload.plans.load import empty_target, load_table, target_schema
 from lakeload.session import cut
@@ -193,6 +195,25 @@ def ingest_run(lake: Lake, wh: Warehouse | None = None, load_ts=DEFAULT_LOAD_TS,
     return result.outcomes.select(*OUTCOME_COLS)
 
 
+def reprocess(lake: Lake, outcomes: DataFrame, wh: Warehouse, load_ts=DEFAULT_LOAD_TS) -> DataFrame:
+    """Take the files that an earlier run discarded or failed through another
+    run, under the control tables that ``lake`` has now.
+
+    ``outcomes`` (path, outcome) are the earlier run's, and ``wh`` holds its
+    targets.  Files loaded before aren't touched, even if they would now go to
+    another table.  One row per file with its old and new outcome."""
+    before = outcomes.where("outcome != 'loaded'").select("path", F.col("outcome").alias("old_outcome"))
+    result = ingest_files(lake, lake.landing.join(before, "path", "left_semi"), wh, load_ts)
+    return result.outcomes.join(before, "path").select("path", "old_outcome", "table_id", "outcome", "rows_read")
+
+
+def reprocess_after_fix(lake: Lake, corrected: Lake, load_ts=DEFAULT_LOAD_TS, wh: Warehouse | None = None) -> DataFrame:
+    """An ingest run under the stored control tables, then one over what it
+    left, under the corrected ones."""
+    wh = wh or Warehouse(lake.work("warehouse"))
+    return reprocess(corrected, ingest_run(lake, wh, load_ts), wh, load_ts)
+
+
 def run_report(lake: Lake, wh: Warehouse | None = None, load_ts=DEFAULT_LOAD_TS) -> DataFrame:
     """The run report of one ingest run: per (table_nm, outcome)."""
     wh = wh or Warehouse(lake.work("warehouse"))
@@ -278,6 +299,15 @@ def table_from_files(lake: Lake, table_id: int, load_ts=DEFAULT_LOAD_TS) -> Data
     return target.select(*spec.names) if spec.scd_type == 1 else target
 
 
+def publish_catalogue(lake: Lake, load_ts=DEFAULT_LOAD_TS, table_dir: str | None = None) -> DataFrame:
+    """Load the five film tables and write the catalogue built from them."""
+    film = table_jobs.film_merge_batches(lake, load_ts)
+    cast, crew = (table_from_files(lake, t, load_ts) for t in (table_jobs.CAST, table_jobs.CREW))
+    reviews, ratings = (table_jobs.type1_table_load(lake, t, load_ts) for t in (table_jobs.REVIEW, table_jobs.RATING))
+    loc = warehouse.write_load(film_catalogue(film, cast, crew, reviews, ratings), table_dir or lake.work("catalogue"))
+    return lake.spark.read.parquet(f"{loc}/data")
+
+
 def failure_isolation(lake: Lake, table_id: int, load_ts=DEFAULT_LOAD_TS) -> DataFrame:
     """Per routed file of one table: 'failed' or 'loaded', with rows read."""
     result = table_outcomes(lake, table_id, load_ts)

@@ -30,11 +30,23 @@ LAKE_ROOT = "file:/lake/"
 
 
 class Lake:
-    def __init__(self, spark: SparkSession, tables_dir: str, landing: DataFrame | None = None):
+    """``entity`` and ``attribute`` are the control tables, where they aren't
+    the stored ones: a database's, or a corrected copy."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        tables_dir: str,
+        landing: DataFrame | None = None,
+        entity: DataFrame | None = None,
+        attribute: DataFrame | None = None,
+    ):
         configure(spark)
         self.spark = spark
         self.dir = tables_dir.rstrip("/")
         self._landing = landing
+        self.entity = entity if entity is not None else self.table("entity_spec")
+        self.attribute = attribute if attribute is not None else self.table("column_spec")
         self._rows: dict[tuple[int, bool], DataFrame] = {}
         self._restaged: dict[int, DataFrame] = {}
 
@@ -46,14 +58,6 @@ class Lake:
         """Queue deliveries, spread over the cores for parsing."""
         return spread(self.table("file_messages"))
 
-    @cached_property
-    def entity(self) -> DataFrame:
-        return self.table("entity_spec")
-
-    @cached_property
-    def attribute(self) -> DataFrame:
-        return self.table("column_spec")
-
     @cached_property
     def specs(self) -> dict[int, TableSpec]:
         return load_specs(self.entity, self.attribute)

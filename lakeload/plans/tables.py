@@ -22,6 +22,8 @@ from lakeload.sources import warehouse
 from lakeload.sources.delimited import CORRUPT_COL, POS_COL, files_with_repeats
 
 FILM = 1
+CAST = 2
+CREW = 3
 REVIEW = 4
 GENRE = 5
 PERSON = 6
@@ -290,7 +292,6 @@ def replay_safe_load(lake: Lake, table_id: int = REVIEW, load_ts=DEFAULT_LOAD_TS
     return result.target.select(*spec.names)
 
 
-
 def key_cardinality(lake: Lake, table_ids: list[int]) -> DataFrame:
     """Estimated distinct keys and exact rows per table, over every routed
     file (failing ones included), to size merges before loading."""
