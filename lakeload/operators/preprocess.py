@@ -42,7 +42,7 @@ def restage_hidden(files: DataFrame, contents: DataFrame, staging_root: str) ->
     hidden = files.where(_hidden(base_name(F.col("path")))).select("path")
     if not hidden.take(1):
         return files
-    relative = F.concat(F.sha2(F.col("path"), 256).substr(1, 24), F.lit("/file.txt"))
+    relative = F.concat(F.sha2(F.col("path"), 256), F.lit("/file.txt"))
     copies = write_files(
         contents.join(hidden, "path", "left_semi").select(relative.alias("relative"), "content"),
         staging_root,

@@ -108,8 +108,8 @@ def scd1_merge(target: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataF
 
 
 def _closed_and_current(target: DataFrame) -> tuple[DataFrame, DataFrame]:
-    flag = F.coalesce(F.col("is_current"), F.lit(False))
-    return target.where(~flag), target.where(flag)
+    flag = F.col("is_current")
+    return target.where(~flag | flag.isNull()), target.where(flag)
 
 
 def scd2_expire(target: DataFrame, rows: DataFrame, keys: Sequence[str], tracked: Sequence[str], load_ts) -> DataFrame:

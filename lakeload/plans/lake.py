@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lakeload.operators.preprocess import restage_hidden
 from lakeload.operators.routing import route_files
-from lakeload.session import configure, spread, work_dir
+from lakeload.session import configure, work_dir
 from lakeload.sources.control import TableSpec, load_specs
 from lakeload.sources.delimited import read_delimited
 
@@ -55,8 +55,8 @@ class Lake:
 
     @cached_property
     def messages(self) -> DataFrame:
-        """Queue deliveries, spread over the cores for parsing."""
-        return spread(self.table("file_messages"))
+        """Queue deliveries."""
+        return self.table("file_messages")
 
     @cached_property
     def specs(self) -> dict[int, TableSpec]:
@@ -82,9 +82,8 @@ class Lake:
 
     @cached_property
     def contents(self) -> DataFrame:
-        """Landed files with their bytes, spread over the cores so archives
-        and workbooks are unpacked in parallel."""
-        return spread(self.table("landed_files"))
+        """Landed files with their bytes."""
+        return self.table("landed_files")
 
     @cached_property
     def routed(self) -> DataFrame:

@@ -7,6 +7,8 @@ write it once, as a new complete load, and return what they wrote.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,8 +20,9 @@ from lakeload.operators.reports import approx_key_cardinality
 from lakeload.operators.versions import table_changes, version_at
 from lakeload.plans.lake import DEFAULT_LOAD_TS, Lake
 from lakeload.plans.load import back_out, first_load, load_table, read_batch
+from lakeload.session import cut
 from lakeload.sources import warehouse
-from lakeload.sources.delimited import CORRUPT_COL, POS_COL, files_with_repeats
+from lakeload.sources.delimited import CORRUPT_COL, POS_COL, files_with_repeats, read_delimited
 
 FILM = 1
 CAST = 2
@@ -36,22 +39,26 @@ def typed_rows(lake: Lake, table_id: int) -> DataFrame:
     return lake.rows(table_id).select("path", *spec.names)
 
 
-def clean_files(lake: Lake, table_id: int) -> DataFrame:
-    """Routed files with no repeated non-NULL key (path, modification_time)."""
-    spec = lake.spec(table_id)
-    bad = files_with_repeats(lake.rows(table_id), spec.key_cols)
-    return lake.files_for(table_id).join(bad, "path", "left_anti")
+def first_clean_file(lake: Lake, table_id: int, *order) -> DataFrame:
+    """The first routed file in ``order`` that repeats no non-NULL key.  Files
+    are read one after the other until one is found, mostly the first."""
+    spec, files = lake.spec(table_id), lake.files_for(table_id)
+    for f in files.orderBy(*order).toLocalIterator():
+        one = lake.spark.createDataFrame([f], files.schema)
+        if files_with_repeats(read_delimited(one, spec), spec.key_cols).isEmpty():
+            return one
+    return files.limit(0)
 
 
 def latest_clean_batch(lake: Lake, table_id: int) -> DataFrame:
     """Rows of the newest clean file by (modification_time, path)."""
     spec = lake.spec(table_id)
-    newest = clean_files(lake, table_id).orderBy(F.desc("modification_time"), F.desc("path")).limit(1)
-    return lake.rows(table_id).join(newest.select("path"), "path", "left_semi").select(*spec.names)
+    newest = first_clean_file(lake, table_id, F.desc("modification_time"), F.desc("path"))
+    return read_delimited(newest, spec).select(*spec.names)
 
 
 def earliest_clean_file(lake: Lake, table_id: int) -> DataFrame:
-    return clean_files(lake, table_id).orderBy("modification_time", "path").limit(1)
+    return first_clean_file(lake, table_id, "modification_time", "path")
 
 
 def history(lake: Lake, name: str = "film") -> DataFrame:
@@ -181,13 +188,14 @@ def film_change_summary(lake: Lake, load_ts=DEFAULT_LOAD_TS, log_dir: str | None
     keys, tracked = list(spec.key_cols), list(spec.tracked_cols)
     batch = read_batch(lake.files_for(FILM), spec, load_ts)
     rows = batch.rows.select("path", *spec.names, "_stamp")
-    summary = change_counts(history(lake), rows, keys, tracked)
-    target = log_dir or lake.work("load-log")
-    warehouse.write_load(summary, target)
+    summary = cut(change_counts(history(lake), rows, keys, tracked, batch.log.where("outcome = 'loaded'").select("path")))
+    batch.held.unpersist()
+    warehouse.append_rows(summary, log_dir or lake.work("load-log"), f"run-{uuid.uuid4().hex}")
     return summary
 
 
-def change_counts(target: DataFrame, rows: DataFrame, keys, tracked) -> DataFrame:
+def change_counts(target: DataFrame, rows: DataFrame, keys, tracked, files: DataFrame) -> DataFrame:
+    """Kinds of change per file; ``files`` (path) may hold some without rows."""
     nonnull = F.lit(True)
     for k in keys:
         nonnull = nonnull & F.col(k).isNotNull()
@@ -195,7 +203,7 @@ def change_counts(target: DataFrame, rows: DataFrame, keys, tracked) -> DataFram
     kr = rows.where(nonnull).select(
         "*", F.row_number().over(w).alias("_rn"), F.lag(F.struct(*tracked)).over(w).alias("_prev")
     )
-    cur = target.where(F.coalesce(F.col("is_current"), F.lit(False)))
+    cur = target.where(F.col("is_current"))
     cur_keys = cur.select(*keys).distinct().withColumn("_has_cur", F.lit(True))
     diff_cols = cur.select(*keys, *[F.col(c).alias(f"_t_{c}") for c in tracked])
     first = kr.where(F.col("_rn") == 1)
@@ -222,14 +230,13 @@ def change_counts(target: DataFrame, rows: DataFrame, keys, tracked) -> DataFram
     )
     nulls = rows.where(~nonnull).select("path", F.lit("null").alias("kind"))
     allk = first_cls.unionByName(later_cls).unionByName(nulls)
-    files = rows.select("path").distinct()
     counts = allk.groupBy("path").agg(
         F.count_if(F.col("kind") == "new").alias("new_keys"),
         F.count_if(F.col("kind") == "changed").alias("changed"),
         F.count_if(F.col("kind") == "unchanged").alias("unchanged"),
         F.count_if(F.col("kind") == "null").alias("null_keys"),
     )
-    out = files.join(counts, "path", "left").na.fill(0, ["new_keys", "changed", "unchanged", "null_keys"])
+    out = files.distinct().join(counts, "path", "left").na.fill(0, ["new_keys", "changed", "unchanged", "null_keys"])
     return out.select(
         "path",
         (F.col("new_keys") + F.col("changed") + F.col("unchanged") + F.col("null_keys")).alias("rows"),

@@ -13,6 +13,14 @@ REQUIRED_CONF = {
     "spark.sql.legacy.javaCharsets": "true",
 }
 
+# State of streams, such as all message ids seen so far, is kept on disk and
+# saved as changes, so it may outgrow an executor's heap.  A stream keeps the
+# store that its checkpoint began with.
+STREAM_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings the readers and merges depend on, and
@@ -38,16 +46,6 @@ def cut(df):
     return spark.read.parquet(path)
 
 
-def spread(df):
-    """Spread rows over the cluster's cores before CPU-heavy per-row work
-    (JSON parsing) when the scan gave fewer partitions than that; a scan
-    with enough splits is left as it is, with no extra shuffle."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
@@ -117,6 +115,6 @@ def builder(app_name: str = "lakeload", master: str | None = None):
         b = b.master(master)
     b = b.config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
     b = b.config("spark.sql.adaptive.enabled", "true")
-    for key, value in REQUIRED_CONF.items():
+    for key, value in (REQUIRED_CONF | STREAM_CONF).items():
         b = b.config(key, value)
     return b

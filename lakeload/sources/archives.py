@@ -42,7 +42,7 @@ def unsafe_member(name: str) -> bool:
 
 
 def staging_folder(staging_root: str, path: str) -> str:
-    return posixpath.join(staging_root.rstrip("/"), hashlib.sha256(path.encode("utf-8")).hexdigest()[:24])
+    return posixpath.join(staging_root.rstrip("/"), hashlib.sha256(path.encode("utf-8")).hexdigest())
 
 
 def _expand(staging_root: str, write: bool):

@@ -2,20 +2,15 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import SparkSession
 
-from lakeload.session import configure, ship_package
+from lakeload.session import builder, configure, ship_package
 
 
 @pytest.fixture(scope="session")
 def spark():
     s = (
-        SparkSession.builder.master("local[4]")
-        .appName("lakeload-tests")
+        builder("lakeload-tests", "local[4]")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.session.timeZone", "UTC")
         .getOrCreate()
     )
     s.sparkContext.setLogLevel("ERROR")

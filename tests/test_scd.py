@@ -194,6 +194,6 @@ def test_change_counts_equal_file_by_file(spark, start, loads):
         "path string, " + ROWS + ", _stamp timestamp",
     )
     initial = spark.createDataFrame([(*r, t0, None, True) for r in start], TARGET2)
-    got = {r.path: (r.new_keys, r.changed, r.unchanged, r.null_keys) for r in change_counts(initial, rows, ["id"], ["seg"]).collect()}
-    want = {p: v for p, v in want.items() if sum(v) > 0}
+    files = spark.createDataFrame([(p,) for p in want], "path string")
+    got = {r.path: (r.new_keys, r.changed, r.unchanged, r.null_keys) for r in change_counts(initial, rows, ["id"], ["seg"], files).collect()}
     assert got == want
