@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeload.functions.names import base_name
+from lakeload.session import cut
 from lakeload.sources.archives import unzip_files
 from lakeload.sources.control import PREPROC_STEPS, TableSpec
-from lakeload.sources.files import write_files
+from lakeload.sources.files import read_files, write_files
 from lakeload.sources.workbooks import excel_to_csv
 
 STATUS_COLS = ["path", "preproc", "state", "staged", "error"]
@@ -34,17 +35,17 @@ def _hidden(name: F.Column) -> F.Column:
     return name.startswith(".") | name.startswith("_")
 
 
-def restage_hidden(files: DataFrame, contents: DataFrame, staging_root: str) -> DataFrame:
+def restage_hidden(files: DataFrame, staging_root: str) -> DataFrame:
     """The listing with files whose name starts with '.' or '_' copied under
     a readable name (Spark's file sources skip such names, even by explicit
     path), and ``location`` pointing at the copy.  Other files are untouched
     and nothing is written when there are none."""
-    hidden = files.where(_hidden(base_name(F.col("path")))).select("path")
+    hidden = files.where(_hidden(base_name(F.col("path")))).select("path", "location")
     if not hidden.take(1):
         return files
     relative = F.concat(F.sha2(F.col("path"), 256), F.lit("/file.txt"))
     copies = write_files(
-        contents.join(hidden, "path", "left_semi").select(relative.alias("relative"), "content"),
+        read_files(hidden).select(relative.alias("relative"), "content"),
         staging_root,
     )
     copied = hidden.select("path", relative.alias("relative")).join(copies, "relative").select(
@@ -53,9 +54,7 @@ def restage_hidden(files: DataFrame, contents: DataFrame, staging_root: str) ->
     return files.join(copied, "path", "left").withColumn("location", F.coalesce("_copy", "location")).drop("_copy")
 
 
-def preprocess_files(
-    routed: DataFrame, contents: DataFrame, staging_root: str, specs: dict[int, TableSpec]
-) -> Prepared:
+def preprocess_files(routed: DataFrame, staging_root: str, specs: dict[int, TableSpec]) -> Prepared:
     """Stage every routed file (``routed`` has path, location,
     modification_time, length, table_id, preproc) and report its state."""
     r = routed.where(F.col("table_id").isNotNull()).select(
@@ -68,13 +67,13 @@ def preprocess_files(
     unknown = r.where(~F.coalesce(step.isin(PREPROC_STEPS), F.lit(False)))
 
     # Pass-through; hidden names are copied under a readable name.
-    na_staged = restage_hidden(na, contents, f"{staging_root}/copies").select(
+    na_staged = restage_hidden(na, f"{staging_root}/copies").select(
         "path", "table_id", "location", "modification_time", "length"
     )
     na_status = na.select("path", "preproc", F.lit("Ready").alias("state"), F.lit(1).alias("staged"), F.lit(None).cast("string").alias("error"))
 
     # Archives: members staged by executors.
-    members = unzip_files(contents.join(zips.select("path"), "path", "left_semi"), f"{staging_root}/unzip").persist()
+    members = cut(unzip_files(read_files(zips.select("path", "location")), f"{staging_root}/unzip"))
     per_zip = members.groupBy("path").agg(
         F.count_if(~F.col("ok")).alias("_bad"),
         F.count("*").alias("_n"),
@@ -102,15 +101,17 @@ def preprocess_files(
         spec = specs[tid]
         mine = books.where(F.col("table_id") == tid)
         rows = excel_to_csv(
-            contents.join(mine.select("path"), "path", "left_semi"),
+            read_files(mine.select("path", "location")),
             f"{staging_root}/excel",
             spec.delimiter or ",",
             spec.encoding or "UTF-8",
             [kind for _, kind in spec.columns],
         )
-        per_book = rows.groupBy("path").agg(
-            F.first("error", ignorenulls=True).alias("error"), F.first("location", ignorenulls=True).alias("_loc")
-        ).persist()
+        per_book = cut(
+            rows.groupBy("path").agg(
+                F.first("error", ignorenulls=True).alias("error"), F.first("location", ignorenulls=True).alias("_loc")
+            )
+        )
         book_status_parts.append(
             mine.join(per_book, "path", "left").select(
                 "path",

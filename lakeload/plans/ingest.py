@@ -28,6 +28,7 @@ from lakeload.plans.lake import DEFAULT_JOB_ID, DEFAULT_LOAD_TS, LAKE_ROOT, Lake
 from lakeload.plans.load import empty_target, load_table, target_schema
 from lakeload.session import cut
 from lakeload.sources import warehouse
+from lakeload.sources.files import read_files
 
 OUTCOME_COLS = ["path", "file_name", "table_id", "outcome", "rows_read"]
 MAX_PARALLEL_TABLES = 8
@@ -83,18 +84,14 @@ def ingest_files(
     load_ts=DEFAULT_LOAD_TS,
     run_id: str | None = None,
     write_side_tables: bool = True,
-    contents: DataFrame | None = None,
 ) -> RunResult:
     """Route, preprocess and load ``files`` (a landing listing); return the
-    per-file outcomes.  ``contents`` (path, content) defaults to the lake's
-    landed files.  A run repeated under its ``run_id`` adds nothing to the
+    per-file outcomes.  Tasks read each file at its ``location``.  A run repeated under its ``run_id`` adds nothing to the
     archive, the load log and the report; by default every call is a new run."""
     run_id = run_id or f"run-{uuid.uuid4().hex}"
     specs = lake.specs
-    routed = route_files(files, lake.entity).persist()
-    source = contents if contents is not None else lake.contents
-    contents = source.join(routed.select("path"), "path", "left_semi")
-    prepared = preprocess_files(routed, contents, wh.staging(run_id), specs)
+    routed = cut(route_files(files, lake.entity))
+    prepared = preprocess_files(routed, wh.staging(run_id), specs)
     status = cut(prepared.status)
     staged = cut(prepared.staged)
 
@@ -120,7 +117,7 @@ def ingest_files(
     # Target tables are independent of each other and of the raw archive:
     # their jobs are submitted together and Spark runs them side by side.
     with ThreadPoolExecutor(max_workers=max(1, min(MAX_PARALLEL_TABLES, len(todo) + 1))) as pool:
-        archived = pool.submit(archive_files, contents, wh.archive, run_id=run_id) if write_side_tables else None
+        archived = pool.submit(archive_files, read_files(routed), wh.archive, run_id=run_id) if write_side_tables else None
         loaded = [x for x in pool.map(load_one, todo) if x is not None]
         if archived is not None:
             archived.result()
@@ -259,12 +256,12 @@ def ingest_until_drained(lake: Lake, limit: int = 100, load_ts=DEFAULT_LOAD_TS,
     landed file is loaded, failed or discarded.  Each table's ledger carries
     the file order across runs, so the targets equal one ordered pass."""
     wh = wh or Warehouse(lake.work("warehouse"))
-    landing = lake.landing.persist()
+    landing = cut(lake.landing)
     done = lake.spark.createDataFrame([], "path string")
     all_outcomes = None
     tables: dict[str, str] = {}
     while True:
-        todo = landing.join(done, "path", "left_anti").orderBy("modification_time", "path").limit(limit).persist()
+        todo = cut(landing.join(done, "path", "left_anti").orderBy("modification_time", "path").limit(limit))
         if not todo.take(1):
             break
         result = ingest_files(lake, todo, wh, load_ts)

@@ -45,8 +45,7 @@ class Lake:
         self.spark = spark
         self.dir = tables_dir.rstrip("/")
         self._landing = landing
-        self.entity = entity if entity is not None else self.table("entity_spec")
-        self.attribute = attribute if attribute is not None else self.table("column_spec")
+        self._control = {"entity_spec": entity, "column_spec": attribute}
         self._rows: dict[tuple[int, bool], DataFrame] = {}
         self._restaged: dict[int, DataFrame] = {}
 
@@ -58,6 +57,18 @@ class Lake:
         """Queue deliveries."""
         return self.table("file_messages")
 
+    def _control_table(self, name: str) -> DataFrame:
+        given = self._control[name]
+        return given if given is not None else self.table(name)
+
+    @cached_property
+    def entity(self) -> DataFrame:
+        return self._control_table("entity_spec")
+
+    @cached_property
+    def attribute(self) -> DataFrame:
+        return self._control_table("column_spec")
+
     @cached_property
     def specs(self) -> dict[int, TableSpec]:
         return load_specs(self.entity, self.attribute)
@@ -96,7 +107,7 @@ class Lake:
             "file_name", "table_id", "table_nm", "preproc", "n_matches"
         )
         if table_id not in self._restaged:
-            self._restaged[table_id] = restage_hidden(files, self.contents, self.work("copies")).persist()
+            self._restaged[table_id] = restage_hidden(files, self.work("copies")).persist()
         return self._restaged[table_id]
 
     def rows(self, table_id: int, keep_corrupt: bool = False) -> DataFrame:

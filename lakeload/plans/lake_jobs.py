@@ -18,6 +18,7 @@ from lakeload.operators import reports, routing, scd
 from lakeload.operators.archive import archive_files
 from lakeload.operators.quality import scd2_integrity
 from lakeload.plans.lake import DEFAULT_JOB_ID, DEFAULT_LOAD_TS, LAKE_ROOT, Lake
+from lakeload.session import cut
 from lakeload.sources import control, events, warehouse
 
 DEFAULT_NOW = "2026-06-01 00:00:00"
@@ -114,7 +115,7 @@ def select_batch(
     """Claim the next batch and write the claimed state back."""
     lake = Lake(spark, tables_dir)
     registry = lake.table("file_registry")
-    claimed = reg.select_batch(registry, limit, job_id, ts).persist()
+    claimed = cut(reg.select_batch(registry, limit, job_id, ts))
     updated = reg.set_file_state(registry, claimed.select("id", "state"), job_id, ts)
     warehouse.write_load(updated, registry_dir or lake.work("registry"))
     return claimed
@@ -164,8 +165,8 @@ def discard_unmatched(
     """Files no pattern routes: archived, and their registry rows marked
     Discarded (the purge then drops them)."""
     lake = Lake(spark, tables_dir)
-    discarded = routing.discard_unmatched(lake.landing, lake.entity).persist()
-    originals = lake.contents.join(discarded.select("path"), "path", "left_semi")
+    discarded = cut(routing.discard_unmatched(lake.landing, lake.entity))
+    originals = routing.route_files(lake.contents, lake.entity).where("table_id IS NULL")
     archive_files(originals, archive_dir or lake.work("archive")).count()
     registry = lake.table("file_registry")
     keys = discarded.select(F.expr(f"substr(path, {len(LAKE_ROOT) + 1})").alias("key_path"))

@@ -98,7 +98,9 @@ def _read_files(batches):
 
 def read_files(listing: DataFrame) -> DataFrame:
     """The listing (any columns, with ``location``) with each file's bytes as
-    ``content``, whatever its name or size."""
+    ``content``, whatever its name or size.  Only the listing is dealt out over
+    the cluster; tasks open the files themselves, so no shuffle moves bytes."""
+    listing = listing.repartition(listing.sparkSession.sparkContext.defaultParallelism)
     return listing.mapInArrow(_read_files, T.StructType([*listing.schema.fields, T.StructField("content", T.BinaryType())]))
 
 

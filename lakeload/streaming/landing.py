@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lakeload.plans.ingest import Warehouse, ingest_files, table_summary
 from lakeload.plans.lake import DEFAULT_LOAD_TS, Lake
 from lakeload.sources import warehouse
-from lakeload.sources.files import list_files, read_files
+from lakeload.sources.files import list_files
 from lakeload.sources.folder_changes import folder_changes
 
 LOG = "path string, modification_time timestamp, table_id int, outcome string, rows_read long"
@@ -59,7 +59,7 @@ def start_stream_ingest(
             files = lake.spark.createDataFrame(rows, "path string, modification_time timestamp, length long, location string")
             names = "\n".join(f"{r.path}|{r.modification_time.timestamp()}" for r in rows)
             run_id = f"stream-{hashlib.sha256(names.encode()).hexdigest()}"
-            result = ingest_files(lake, files, wh, load_ts, run_id=run_id, contents=read_files(files))
+            result = ingest_files(lake, files, wh, load_ts, run_id=run_id)
             outcomes = result.outcomes.join(files.select("path", "modification_time"), "path")
             warehouse.append_rows(outcomes.select("path", "modification_time", "table_id", "outcome", "rows_read"), f"{wh.root}/stream_log", run_id)
 
