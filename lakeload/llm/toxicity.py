@@ -20,7 +20,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeload.llm.common import bare_words, table
@@ -109,7 +109,7 @@ def _count_forms(batches):
 def _weights(train: DataFrame, least_z: float) -> dict[bytes, float]:
     """Log-odds of word forms by the number of texts that hold them."""
     counts = train.mapInArrow(_count_forms, "form binary, a long, b long").groupBy("form").agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
-    counts = cut(counts.where("a + b > 2"))
+    counts = cut(counts)
     totals = counts.agg(F.sum("a"), F.sum("b")).first()
     na, nb = (float(t or 0) for t in totals)
     if not na or not nb:
@@ -125,20 +125,21 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, least_z: float
     """Learn from labels (doc_id, label 0 or 1) of documents (doc_id, text).
 
     At most ``sample`` labelled rows are used, those whose ids hash lowest.
-    Null labels are ignored.  Without labels of both kinds every score is the
+    Null labels are ignored, and an id labelled both ways counts as 1.  Without labels of both kinds every score is the
     share of label 1, or a half.
     """
     known = labels.where("label in (0, 1) and doc_id is not null").select("doc_id", F.col("label").cast("int").alias("label"))
-    chosen = known.dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    chosen = known.groupBy("doc_id").agg(F.max("label").alias("label")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
 
-    @F.arrow_udf("long")
-    def surface(texts: pa.Array) -> pa.Array:
-        return pa.array([fingerprint(bare_words(t)) for t in texts.to_pylist()], pa.int64())
+    @F.arrow_udf("struct<surface:long, words:array<long>>")
+    def looks(texts: pa.Array) -> pa.Array:
+        held = [bare_words(t) for t in texts.to_pylist()]
+        rows = [{"surface": fingerprint(ws), "words": sorted({crc32(w) for w in ws})} for ws in held]
+        return pa.array(rows, pa.struct([("surface", pa.int64()), ("words", pa.list_(pa.int64()))]))
 
     train = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
-    train = cut(train.select("text", "label", surface("text").alias("surface")))
-    # Copies of a text would make its words look telling, so they count once.
-    weights = _weights(train.dropDuplicates(["surface"]), least_z)
+    train = cut(train.select("doc_id", "text", "label", looks("text").alias("l")).select("doc_id", "text", "label", "l.*"))
+    weights = _weights(_without_copies(train), least_z)
     model = Model(weights, -0.05)
 
     @F.arrow_udf("struct<n:long, scores:array<double>>")
@@ -159,6 +160,16 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, least_z: float
     return Model(weights, model.background, scale, logk, *_logistic(np.log1p(x), labels_))
 
 
+def _without_copies(train: DataFrame) -> DataFrame:
+    """Copies of a text would make its words look telling, so they count once.
+    A text is a copy if it shares four fifths of its words with the first text
+    that has the same five words as its surface."""
+    alike = Window.partitionBy("surface").orderBy("doc_id", "text", "label")
+    first = F.first("words").over(alike)
+    shared = F.size(F.array_intersect("words", first)) >= 0.8 * F.size(F.array_union("words", first))
+    return train.withColumn("copy", shared & (F.row_number().over(alike) > 1)).where("not copy").drop("copy")
+
+
 def hash_five(*five: bytes) -> int:
     return crc32(b" ".join(five))
 

@@ -4,13 +4,15 @@ Host names run words together.  Their names are cut into words by a unigram
 model (the most probable split under the counts of words in paths; whole names
 aren't evidence of words), and a multinomial naive
 Bayes model, learned from the addresses that rules decide, weighs the words of
-host and path.  Host names, words and weights stay distributed tables; a host
+host and path.  Rules for a part of a site, such as a language edition, say
+nothing of other sites, so they aren't learned from.  Host names, words and weights stay distributed tables; a host
 with most of the pages is split once.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -23,9 +25,8 @@ from lakeload.session import cut
 
 #: Words that mark unwanted sites by themselves.
 UNWANTED = ["adult", "betting", "casino", "escort", "gambling", "lottery", "phishing", "pills", "poker", "porn", "sex", "spam", "warez", "xxx"]
-#: Blocked pages that each of them is worth when words are weighed: this many,
-#: or this share of all pages if that is more.
-SIGHTINGS = 50
+#: Blocked pages that each of them is worth when words are weighed, as a share
+#: of all pages.
 SHARE_OF_PAGES = 0.01
 #: Share of all path words that each of them counts for when names are cut.  One
 #: of three letters is then cut out only beside other known words ("essex").
@@ -116,11 +117,21 @@ def _tokens(text: Column) -> Column:
     return F.transform(F.filter(found, lambda w: w != ""), lambda w: F.when(w.rlike(r"^\p{N}+$"), "0").otherwise(w))
 
 
+def _telling(word: Column, rule: Column, rules: list[Rule]) -> Column:
+    """Whether a word of a decided address tells of other sites: its rule judges
+    whole sites, not a part of them, and doesn't look for the word itself."""
+    telling = F.lit(False)
+    for r in rules:
+        if not r.path.strip("/"):
+            telling = telling | (rule == r.host + r.path) & ~word.isin(re.split(r"[\W_]+", r.host.lower()))
+    return telling
+
+
 def judge(pages: DataFrame, rules: list[Rule], unwanted: list[str] = UNWANTED) -> DataFrame:
     """page_id, host, path, rule, verdict and score of every page address.
 
-    The score is the log-odds of ``block``, with equal odds for a start; it is
-    null where a rule decides, and a page is blocked above zero.  An address
+    The score is the log-odds of ``block``, starting from the odds among the
+    pages learned from; it is null where a rule decides, and a page is blocked above zero.  An address
     without words is allowed.  Repeated rows are judged alike.
     """
     host, path = parts(F.col("url"))
@@ -128,25 +139,30 @@ def judge(pages: DataFrame, rules: list[Rule], unwanted: list[str] = UNWANTED) -
     rule, verdict = apply_rules(F.col("host"), F.col("path"), rules)
     rows = cut(rows.withColumns({"rule": rule, "decided": verdict}))
     # Equal addresses are weighed once.  The top-level domain isn't a word.
-    seen = cut(rows.groupBy("host", "path", "decided").agg(F.count("*").alias("pages")))
+    seen = cut(rows.groupBy("host", "path", "rule", "decided").agg(F.count("*").alias("pages")))
     hosts = seen.select("host").distinct().withColumn("name", F.explode(F.array_distinct(_tokens(F.regexp_replace("host", r"\.?[^.]*$", "")))))
     said = seen.select(F.explode(_tokens(F.col("path"))).alias("word"), "pages")
     names = split_names(hosts.select("name").distinct(), cut(word_counts(said, unwanted)))
     of_host = cut(hosts.join(names, "name").select("host", F.explode("words").alias("word")))
-    words = seen.join(of_host, "host").select("host", "path", "decided", "pages", "word")
-    words = cut(words.unionByName(seen.select("host", "path", "decided", "pages", F.explode(_tokens(F.col("path"))).alias("word"))))
-
-    blocked = F.sum(F.when(F.col("decided") == "block", F.col("pages")).otherwise(0))
-    allowed = F.sum(F.when(F.col("decided") == "allow", F.col("pages")).otherwise(0))
-    sightings = max(SIGHTINGS, int(SHARE_OF_PAGES * (seen.agg(F.sum("pages")).first()[0] or 0)))
-    seeds = pages.sparkSession.createDataFrame([(w, sightings, "block") for w in unwanted], "word string, pages long, decided string")
-    learned = words.where("decided is not null").select("word", "pages", "decided").unionByName(seeds)
-    learned = cut(learned.groupBy("word").agg(blocked.alias("b"), allowed.alias("a")))
+    about = ["host", "path", "rule", "decided", "pages"]
+    words = seen.join(of_host, "host").select(*about, "word")
+    words = cut(words.unionByName(seen.select(*about, F.explode(_tokens(F.col("path"))).alias("word"))))
+
+    total, allowed = seen.agg(F.sum("pages"), F.sum(F.when(F.col("decided") == "allow", F.col("pages")))).first()
+    sightings = SHARE_OF_PAGES * (total or 0)
+    seeds = pages.sparkSession.createDataFrame([(w, sightings, "block") for w in unwanted], "word string, pages double, decided string")
+    learned = words.where(_telling(F.col("word"), F.col("rule"), rules)).select("word", "pages", "decided").unionByName(seeds)
+    # The pages that unwanted words stand for are otherwise like allowed ones.
+    alike = len(unwanted) * sightings / (allowed or 1)
+    of_verdict = lambda verdict: F.sum(F.when(F.col("decided") == verdict, F.col("pages")).otherwise(0))
+    learned = learned.groupBy("word").agg(of_verdict("block").alias("b"), of_verdict("allow").alias("a"))
+    learned = cut(learned.withColumn("b", F.col("b") + alike * F.col("a")))
     b, a, v = (float(x or 0) for x in learned.agg(F.sum("b"), F.sum("a"), F.count("*")).first())
     weight = F.log((F.col("b") + 1) / (b + v + 1)) - F.log((F.col("a") + 1) / (a + v + 1))
     weights = learned.select("word", weight.alias("weight"))
     scores = words.where("decided is null").join(weights, "word").groupBy("host", "path").agg(F.sum("weight").alias("score"))
     judged = rows.join(scores, ["host", "path"], "left")
-    score = F.when(F.col("decided").isNull(), F.coalesce("score", F.lit(0.0)))
+    start = math.log(alike) if allowed and alike else 0.0
+    score = F.when(F.col("decided").isNull(), F.coalesce(F.col("score") + start, F.lit(0.0)))
     verdict = F.coalesce("decided", F.when(score > 0, "block").otherwise("allow"))
     return judged.select("page_id", "host", "path", "rule", verdict.alias("verdict"), score.alias("score"))

@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from lakeload.llm import toxicity
@@ -63,6 +64,23 @@ def test_learns_from_short_texts(spark):
     assert model.weights[b"vile*"] > 0 > model.weights[b"kind*"]
 
 
+def test_texts_with_a_common_footer_are_all_learned_from(spark):
+    # Made-up texts that end alike, and one copied many times.
+    prepare(spark)
+    footer = "all rights reserved by the made up company"
+    rows = [(k, " ".join(f"w{k}x{n}" for n in range(30)) + f" {footer}", k % 2) for k in range(40)]
+    rows += [(100 + k, rows[0][1], 0) for k in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label int").drop("label")
+    labels = spark.createDataFrame([(i, y) for i, _, y in rows] + [(7, 0)], "doc_id long, label int")
+    seen = []
+    keep = toxicity._without_copies
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(toxicity, "_without_copies", lambda train: seen.append(keep(train)) or seen[-1])
+        models = [toxicity.fit(docs, labels) for _ in range(2)]
+    assert sorted(r.doc_id for r in seen[0].select("doc_id").collect()) == list(range(40))
+    assert models[0] == models[1]
+
+
 def test_without_labels(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     none = spark.createDataFrame([], "doc_id long, label int")

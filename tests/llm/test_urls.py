@@ -2,6 +2,7 @@ import itertools
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakeload.llm import urls
 from lakeload.llm.common import prepare
@@ -54,6 +55,14 @@ def test_parts_rules_and_words(spark):
     assert urls.judge(df.where("false"), URL_RULES).count() == 0
 
 
+def test_words_that_rules_test_are_not_learned(spark):
+    prepare(spark)
+    # Made-up sites: a rule blocks most English pages, which says nothing of others.
+    made = spark.range(3000).selectExpr("id page_id", "concat('http://a', id % 7, '.example.', if(id % 10 = 0, 'org', 'com'), '/', if(id % 3 = 0, 'de', 'en'), '/', id) url")
+    got = {(r.decided, r.verdict): r.n for r in urls.judge(made, URL_RULES).groupBy(F.col("rule").isNotNull().alias("decided"), "verdict").agg(F.count("*").alias("n")).collect()}
+    assert got[False, "allow"] == 300 and got[True, "block"] == 1800
+
+
 def test_names_are_cut_beside_many_other_words(spark):
     prepare(spark)
     asked = ["spamcasino", "essex", "gardenpoker", "ththen"]
