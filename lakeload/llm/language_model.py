@@ -8,9 +8,10 @@ Probabilities are interpolated with absolute discounting:
 down to words with add-one smoothing, so they sum to one over the vocabulary
 and one unknown word.
 
-Levels are sorted arrays.  Each task writes the range it sorted as a file of
-its own, which workers map into memory; only the files' names and ranges pass
-through the driver:
+Levels are sorted arrays, cut into ranges.  Tasks count what their texts hold of
+each range and send the sorted counts as one compressed array, so a level takes
+one exchange of a few bytes an entry.  Each range becomes a file, which workers
+map into memory; only the files' names and bounds pass through the driver:
 
 * words: 63-bit hashes in ascending order, Elias-Fano coded; a word's id is
   its place, and its count lies beside it
@@ -18,16 +19,19 @@ through the driver:
 * triples: for each pair the successors of its second word, written as their
   places among that word's successors, which are small numbers
 
-Successors of one context lie together; where they start is a monotone
-sequence, Elias-Fano coded as well.  Logarithms of probabilities and of the
-rest are quantised to 16 bits.
+Successors of one context lie together, each in as few bits as the range needs;
+where they start is a monotone sequence, Elias-Fano coded as well.  Logarithms of
+probabilities and of the rest are quantised to 16 bits.
+
+A worker holds one range at a time: about ``RANGE`` entries, or all different
+successors of one context, which the vocabulary bounds.
 """
 
 from __future__ import annotations
 
 import pickle
 import uuid
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -35,14 +39,57 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeload.llm.common import table, text_of, words
-from lakeload.session import cut, work_dir
+from lakeload.llm.common import slices, table, text_of, words
+from lakeload.session import work_dir
 from lakeload.sources.files import split_uri
 
 END = b"\n"  # no word holds white space
 DISCOUNT = 0.75
 #: Steps of a quantised logarithm per power of ten.
 STEPS = 4096
+#: Tokens of the corpus for each range of pairs and triples, and entries that a
+#: task counts before it sends them.
+RANGE = 1 << 21
+#: Counts from here on are kept apart.
+MANY = 255
+
+
+class Packed:
+    """Unsigned integers in ``bits`` bits each, at most 56."""
+
+    def __init__(self, held: np.ndarray, bits: int):
+        self.held, self.bits = held, bits
+
+    @classmethod
+    def encode(cls, values: np.ndarray, bits: int | None = None) -> Packed:
+        values = values.astype(np.uint64)
+        bits = int(values.max(initial=0)).bit_length() if bits is None else bits
+        held = np.zeros(len(values) * bits // 64 + 2, "<u8")
+        if len(values):
+            at = np.arange(len(values)) * bits
+            word, shift = at // 64, (at % 64).astype(np.uint64)
+            first = np.searchsorted(word, np.arange(word[-1] + 1))
+            held[: len(first)] = np.bitwise_or.reduceat(values << shift, first)
+            held[1 : len(first) + 1] |= np.bitwise_or.reduceat(values >> np.uint64(1) >> np.uint64(63) - shift, first)
+        return cls(held, bits)
+
+    def __getitem__(self, at: np.ndarray) -> np.ndarray:
+        at = np.asarray(at, np.int64) * self.bits
+        word, shift = at // 64, (at % 64).astype(np.uint64)
+        found = self.held[word] >> shift | self.held[word + 1] << np.uint64(1) << np.uint64(63) - shift
+        return found & np.uint64((1 << self.bits) - 1)
+
+
+def select(words: np.ndarray, left: np.ndarray) -> np.ndarray:
+    """In each 64-bit word, the place of the one with that number."""
+    place = np.zeros(len(words), np.int64)
+    for step in (32, 16, 8, 4, 2, 1):
+        held = np.bitwise_count(words & np.uint64((1 << step) - 1)).astype(np.int64)
+        skip = left >= held
+        left = left - np.where(skip, held, 0)
+        place += np.where(skip, step, 0)
+        words = np.where(skip, words >> np.uint64(step), words)
+    return place
 
 
 class EliasFano:
@@ -50,8 +97,8 @@ class EliasFano:
     high bits as the positions of ones in a bit array, with the number of ones
     before every 64-bit word for random access."""
 
-    def __init__(self, low, ones, before, bits: int, size: int):
-        self.low, self.ones, self.before, self.bits, self.size = low, ones, before, bits, size
+    def __init__(self, low: Packed, ones, before, size: int):
+        self.low, self.ones, self.before, self.size = low, ones, before, size
 
     @classmethod
     def encode(cls, values: np.ndarray) -> EliasFano:
@@ -63,26 +110,33 @@ class EliasFano:
         flags[high] = True
         ones = np.packbits(flags, bitorder="little").view("<u8")
         before = np.concatenate([[0], np.cumsum(np.bitwise_count(ones), dtype=np.int64)])
-        width = next(w for w in (8, 16, 32, 64) if bits <= w)
-        return cls((values & np.uint64((1 << bits) - 1)).astype(f"<u{width // 8}"), ones, before, bits, len(values))
+        return cls(Packed.encode(values & np.uint64((1 << bits) - 1), bits), ones, before, len(values))
 
     def __getitem__(self, at: np.ndarray) -> np.ndarray:
         """Values at places: the one with that number, found in its word."""
         at = np.asarray(at, np.int64)
         word = np.searchsorted(self.before, at, "right") - 1
-        left, bits, place = at - self.before[word], np.array(self.ones[word]), np.zeros(len(at), np.int64)
-        for step in (32, 16, 8, 4, 2, 1):
-            held = np.bitwise_count(bits & np.uint64((1 << step) - 1)).astype(np.int64)
-            skip = left >= held
-            left -= np.where(skip, held, 0)
-            place += np.where(skip, step, 0)
-            bits = np.where(skip, bits >> np.uint64(step), bits)
-        high = (word * 64 + place - at).astype(np.uint64)
-        return high << np.uint64(self.bits) | self.low[at].astype(np.uint64)
+        high = word * 64 + select(self.ones[word], at - self.before[word]) - at
+        return high.astype(np.uint64) << np.uint64(self.low.bits) | self.low[at]
+
+    @cached_property
+    def zeros(self) -> np.ndarray:
+        """Zeros before every word."""
+        return np.arange(len(self.before)) * 64 - self.before
+
+    def _up_to(self, high: np.ndarray) -> np.ndarray:
+        """How many values have high bits of at most ``high``: as many as there
+        are ones before the zero with that number."""
+        out = np.where(high < 0, 0, self.size)
+        at = np.flatnonzero((high >= 0) & (high < self.zeros[-1]))
+        word = np.searchsorted(self.zeros, high[at], "right") - 1
+        out[at] = word * 64 + select(~self.ones[word], high[at] - self.zeros[word]) - high[at]
+        return out
 
     def find(self, values: np.ndarray) -> np.ndarray:
-        """Places of values, or -1: binary search, all at once."""
-        return successors(self, np.zeros(len(values), np.int64), np.full(len(values), self.size), values)
+        """Places of values, or -1: a search among those with equal high bits."""
+        high = (values >> np.uint64(self.low.bits)).astype(np.int64)
+        return successors(self, self._up_to(high - 1), self._up_to(high), values)
 
 
 def successors(level, start: np.ndarray, end: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -151,10 +205,20 @@ def counts_of(parts: tuple[Part, ...], entries: np.ndarray) -> np.ndarray:
     out = np.zeros(len(entries), np.int64)
     known = np.flatnonzero(entries >= 0)
     for k, at in _ranges(entries[known], [p.base for p in parts]):
-        out[known[at]] = load(parts[k].name)["n"][entries[known[at]] - parts[k].base]
+        arrays, local = load(parts[k].name), entries[known[at]] - parts[k].base
+        n = arrays["n"][local].astype(np.int64)
+        many = np.flatnonzero(n == MANY)
+        n[many] = arrays["many"][np.searchsorted(arrays["many_at"], local[many])]
+        out[known[at]] = n
     return out
 
 
+def counts(n: np.ndarray) -> dict:
+    """Counts as arrays of a file: one byte each, and the few large ones apart."""
+    many = np.flatnonzero(n >= MANY)
+    return {"n": np.minimum(n, MANY).astype("u1"), "many_at": many, "many": n[many]}
+
+
 def look_up(parts: tuple[Part, ...], contexts: np.ndarray, wanted: np.ndarray):
     """For entries (context, wanted): their numbers or -1, their places among
     the context's successors, their own share of probability, and what the
@@ -207,35 +271,71 @@ def _tokens(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([hashed(s) for s in split]) if split else np.zeros(0, np.int64), first
 
 
-_COUNTS = pa.schema([("gram", pa.int64()), ("last", pa.int64()), ("n", pa.int64())])
-
-
-def _count(gram: np.ndarray, last: np.ndarray):
-    """Counts of equal (gram, last), in no order."""
+def tally(gram: np.ndarray, last: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct (gram, last) in ascending order, with the sums of their counts."""
     if not len(gram):
-        return table(_COUNTS, [], [], [])
-    order = np.lexsort((last, gram))
+        return gram, last, n
+    low, bits = int(gram.min()), int(last.max()).bit_length()
+    if (int(gram.max()) - low).bit_length() + bits < 64:
+        order = np.argsort(gram - low << bits | last)
+    else:
+        order = np.lexsort((last, gram))
     gram, last = gram[order], last[order]
     at = np.flatnonzero(np.concatenate([[True], (gram[1:] != gram[:-1]) | (last[1:] != last[:-1])]))
-    return table(_COUNTS, gram[at], last[at], np.diff(np.append(at, len(gram))))
+    return gram[at], last[at], np.add.reduceat(n[order], at)
+
+
+_SENT = pa.schema([("part", pa.int64()), ("size", pa.int64()), ("entries", pa.binary())])
+
+
+def packed(gram: np.ndarray, last: np.ndarray, n: np.ndarray) -> bytes:
+    """Sorted counts, compressed: differences of grams, and equal bytes of all
+    numbers together, as most are zero."""
+    held = np.stack([np.diff(gram, prepend=0), last, n]).astype("<i8")
+    return pa.compress(held.view("u1").reshape(3, -1, 8).transpose(0, 2, 1).tobytes(), "zstd", asbytes=True)
+
 
+def unpacked(entries: bytes, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    held = np.frombuffer(pa.decompress(entries, 24 * size, "zstd"), "u1").reshape(3, 8, size)
+    gram, last, n = np.ascontiguousarray(held.transpose(0, 2, 1)).view("<i8").reshape(3, size)
+    return np.cumsum(gram), last, n
 
-def _counter(model: Model, order: int):
-    """Counts entries of the next level in each batch."""
+
+def _entries(model: Model, order: int, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Context and last word of each entry that texts have in the next level."""
+    hashes, first = _tokens(texts)
+    if order == 1:
+        return hashes, np.zeros(len(hashes), np.int64)
+    entry = last = word_ids(model, hashes)
+    if order == 3:
+        entry, last, _, _ = look_up(model.pairs, _shifted(last, first), last)
+    context = _shifted(entry, first)
+    at = np.flatnonzero((context >= 0) & (entry >= 0))
+    return context[at], last[at]
+
+
+def _counter(model: Model, order: int, width: int):
+    """Sends the counts of each range of ``width`` grams."""
+
+    def send(held):
+        gram, last, n = tally(*map(np.concatenate, zip(*held)))
+        part = gram // width
+        starts = np.flatnonzero(np.diff(part, prepend=-1))
+        ends = np.append(starts[1:], len(part))
+        rows = [(part[s], e - s, packed(gram[s:e], last[s:e], n[s:e])) for s, e in zip(starts, ends)]
+        return table(_SENT, *zip(*rows)) if rows else table(_SENT, [], [], [])
 
     def count(batches):
-        for batch in batches:
-            hashes, first = _tokens(batch.column("text").to_pylist())
-            if order == 1:
-                yield _count(hashes, np.zeros(len(hashes), np.int64))
-                continue
-            last = word_ids(model, hashes)
-            entry = last
-            if order == 3:
-                entry, last, _, _ = look_up(model.pairs, _shifted(last, first), last)
-            context = _shifted(entry, first)
-            at = np.flatnonzero((context >= 0) & (entry >= 0))
-            yield _count(context[at], last[at])
+        held, size = [], 0
+        for _, texts in slices(batches):
+            gram, last = _entries(model, order, texts)
+            held.append(tally(gram, last, np.ones(len(gram), np.int64)))
+            size += len(held[-1][0])
+            if size >= RANGE:
+                yield send(held)
+                held, size = [], 0
+        if held:
+            yield send(held)
 
     return count
 
@@ -244,9 +344,12 @@ def save(name: str, arrays: dict) -> None:
     """One file: every array behind a small directory."""
     plain, kinds = {}, {}
     for key, value in arrays.items():
-        if isinstance(value, EliasFano):
-            kinds[key] = (value.bits, value.size)
-            plain |= {f"{key}.low": value.low, f"{key}.ones": value.ones, f"{key}.before": value.before}
+        if isinstance(value, Packed):
+            kinds[key] = (value.bits, None)
+            plain[f"{key}.low"] = value.held
+        elif isinstance(value, EliasFano):
+            kinds[key] = (value.low.bits, value.size)
+            plain |= {f"{key}.low": value.low.held, f"{key}.ones": value.ones, f"{key}.before": value.before}
         else:
             plain[key] = value
     at, places = 0, {}
@@ -262,7 +365,7 @@ def save(name: str, arrays: dict) -> None:
             out.write(value.tobytes() + bytes(-value.nbytes % 8))
 
 
-@lru_cache(maxsize=512)
+@lru_cache(maxsize=4096)
 def load(name: str) -> dict:
     """Arrays of a file: mapped into memory where the shared folder is a
     mounted one, else read."""
@@ -277,44 +380,49 @@ def load(name: str) -> dict:
     base = 8 + -(-size // 8) * 8
     plain = {k: data[base + at : base + at + n * np.dtype(t).itemsize].view(t) for k, (at, t, n) in places.items()}
     arrays = {k: v for k, v in plain.items() if "." not in k}
-    return arrays | {k: EliasFano(*(plain[f"{k}.{x}"] for x in ("low", "ones", "before")), *v) for k, v in kinds.items()}
+    for key, (bits, size) in kinds.items():
+        low = Packed(plain[f"{key}.low"], bits)
+        arrays[key] = low if size is None else EliasFano(low, plain[f"{key}.ones"], plain[f"{key}.before"], size)
+    return arrays
 
 
 def _writer(folder: str, model: Model, order: int):
-    """Writes one sorted range of a level as a file."""
-
-    def write(batches):
-        rows = [b for b in batches if b.num_rows]
-        if not rows:
-            return
-        held = pa.Table.from_batches(rows)
-        gram, last, n = (held[c].to_numpy() for c in ("gram", "last", "n"))
+    """Writes one range of a level as a file."""
+
+    def write(sent: pa.Table) -> pa.Table:
+        rows = zip(sent["entries"].to_pylist(), sent["size"].to_pylist())
+        gram, last, n = tally(*map(np.concatenate, zip(*(unpacked(*row) for row in rows))))
         low = int(gram[0])
         if order == 1:
-            arrays = {"next": EliasFano.encode(gram - low), "n": n}
+            arrays = {"next": EliasFano.encode(gram - low)} | counts(n)
         else:
             contexts = np.arange(low, int(gram[-1]) + 1)
             total = counts_of(model.words if order == 2 else model.pairs, contexts)
             share = (n - DISCOUNT) / total[gram - low]
             rest = 1 - np.bincount(gram - low, share, len(contexts))
             starts = EliasFano.encode(np.searchsorted(gram, np.append(contexts, contexts[-1] + 1)))
-            arrays = {"starts": starts, "next": last.astype("<u4"), "n": n, "probability": quantise(share), "rest": quantise(rest)}
+            arrays = {"starts": starts, "next": Packed.encode(last), "probability": quantise(share), "rest": quantise(rest)}
+            if order == 2:
+                arrays |= counts(n)
         name = f"{folder}/{order}-{uuid.uuid4().hex}"
         save(name, arrays)
-        yield pa.RecordBatch.from_pydict({"name": [name], "low": [low], "size": [len(n)], "tokens": [int(n.sum())]})
+        return pa.table({"name": [name], "low": [low], "size": [len(n)], "tokens": [int(n.sum())]})
 
     return write
 
 
 def train(docs: DataFrame) -> Model:
     """Fit a model on the texts of documents.  Null texts are empty ones."""
-    texts = text_of(docs).select("text")
+    texts = text_of(docs)
     folder, model = work_dir(docs.sparkSession, "language-model"), Model()
     for order, level in enumerate(("words", "pairs", "triples"), 1):
-        rows = texts.mapInArrow(_counter(model, order), "gram long, last long, n long")
-        rows = cut(rows.groupBy("gram", "last").agg(F.sum("n").alias("n")))
-        ranges = rows.repartitionByRange("gram").sortWithinPartitions("gram", "last")
-        written = ranges.mapInArrow(_writer(folder, model, order), "name string, low long, size long, tokens long").collect()
+        if order == 1:
+            # Hashes are spread evenly; words are far fewer than tokens.
+            grams, ranges = (1 << 63) - 2, max(1, texts.rdd.getNumPartitions())
+        else:
+            grams, ranges = sum(p.size for p in parts), 1 + model.tokens // RANGE
+        sent = texts.mapInArrow(_counter(model, order, grams // ranges + 1), "part long, size long, entries binary")
+        written = sent.groupBy("part").applyInArrow(_writer(folder, model, order), "name string, low long, size long, tokens long").collect()
         parts, base = [], 0
         for r in sorted(written, key=lambda r: r.low):
             parts.append(Part(r.name, r.low, base, r["size"]))

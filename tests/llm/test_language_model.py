@@ -22,6 +22,33 @@ def test_elias_fano():
         assert all((p >= 0 and values[p] == v) if v in held else p == -1 for p, v in zip(places.tolist(), asked.tolist()))
 
 
+def test_packed_integers():
+    r = np.random.default_rng(1)
+    for bits in (0, 1, 7, 32, 33, 56):
+        values = r.integers(0, 1 << bits, 1000)
+        assert (lm.Packed.encode(values)[np.arange(1000)].astype(np.int64) == values).all()
+    assert len(lm.Packed.encode(np.zeros(0, np.int64))[np.zeros(0, np.int64)]) == 0
+
+
+def test_tally_and_sent_counts():
+    r = np.random.default_rng(2)
+    for top in (3, 1 << 62):
+        gram, last, n = r.integers(0, top, 900), r.integers(0, 1 << 20, 900) % 4, r.integers(1, 400, 900)
+        want = Counter()
+        for g, l, c in zip(gram.tolist(), last.tolist(), n.tolist()):
+            want[g, l] += c
+        found = lm.tally(gram, last, n)
+        assert [((g, l), c) for g, l, c in zip(*(x.tolist() for x in found))] == sorted(want.items())
+        assert all((a == b).all() for a, b in zip(lm.unpacked(lm.packed(*found), len(found[0])), found))
+
+
+def test_large_counts(tmp_path):
+    n = np.array([1, 254, 255, 256, 1 << 40, 3])
+    lm.save(f"{tmp_path}/counts", lm.counts(n))
+    part = lm.Part(f"{tmp_path}/counts", 0, 10, len(n))
+    assert lm.counts_of((part,), np.array([14, -1, 12, 10, 11, 13, 15])).tolist() == [1 << 40, 0, 255, 1, 254, 256, 3]
+
+
 def reference(texts):
     """The same model by dictionaries."""
     split = [(t or "").encode().lower().split() + [lm.END] for t in texts]
