@@ -39,11 +39,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeload.llm.common import slices, table, text_of, words
+from lakeload.llm.common import slices, table, text_of
 from lakeload.session import work_dir
 from lakeload.sources.files import split_uri
 
-END = b"\n"  # no word holds white space
 DISCOUNT = 0.75
 #: Steps of a quantised logarithm per power of ten.
 STEPS = 4096
@@ -82,14 +81,15 @@ class Packed:
 
 def select(words: np.ndarray, left: np.ndarray) -> np.ndarray:
     """In each 64-bit word, the place of the one with that number."""
-    place = np.zeros(len(words), np.int64)
+    left, place = left.astype("u1"), np.zeros(len(words), "u1")
     for step in (32, 16, 8, 4, 2, 1):
-        held = np.bitwise_count(words & np.uint64((1 << step) - 1)).astype(np.int64)
+        held = np.bitwise_count(words & np.uint64((1 << step) - 1))
         skip = left >= held
-        left = left - np.where(skip, held, 0)
-        place += np.where(skip, step, 0)
-        words = np.where(skip, words >> np.uint64(step), words)
-    return place
+        left = left - held * skip
+        skip = skip * np.uint8(step)
+        place += skip
+        words = words >> skip
+    return place.astype(np.int64)
 
 
 class EliasFano:
@@ -141,17 +141,17 @@ class EliasFano:
 
 def successors(level, start: np.ndarray, end: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """Where each wanted value lies in its own sorted range of a level, or -1."""
-    low, high = start.copy(), end.copy()
-    while (open_ := low < high).any():
-        at = np.flatnonzero(open_)
-        middle = (low[at] + high[at]) // 2
-        less = level[middle] < wanted[at]
-        low[at[less]] = middle[less] + 1
-        high[at[~less]] = middle[~less]
-    found = np.flatnonzero(low < end)
     out = np.full(len(wanted), -1)
-    hit = found[level[low[found]] == wanted[found]]
-    out[hit] = low[hit]
+    at = np.flatnonzero(start < end)
+    low, high, wanted = start[at], end[at], wanted[at].astype(np.uint64)
+    while len(at):
+        middle = (low + high) >> 1
+        value = level[middle]
+        hit, less = value == wanted, value < wanted
+        out[at[hit]] = middle[hit]
+        low, high = np.where(less, middle + 1, low), np.where(less, high, middle)
+        left = np.flatnonzero((low < high) & ~hit)
+        at, low, high, wanted = at[left], low[left], high[left], wanted[left]
     return out
 
 
@@ -255,20 +255,49 @@ def probabilities(model: Model, hashes: np.ndarray, first: np.ndarray) -> tuple[
     return count, base, kept + rest * p
 
 
-def hashed(ws: list[bytes]) -> np.ndarray:
-    from xxhash import xxh64_intdigest
+#: A text's end, as a word that no text can hold.
+END = b" \xff "
+#: Bytes hashed at once.
+BLOCK = 1 << 20
+_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+#: A random number for each byte; zero for white space.
+_BYTE = np.where(_SPACE, 0, np.random.default_rng(64).integers(1, 1 << 64, 256, np.uint64))
+_BASE = 0x9E3779B97F4A7C15
 
-    return (np.fromiter(map(xxh64_intdigest, ws), np.uint64, len(ws)) >> np.uint64(1)).astype(np.int64)
+
+@lru_cache(maxsize=4)
+def _powers(base: int, size: int) -> np.ndarray:
+    out = np.full(size, base, np.uint64)
+    out[0] = 1
+    return np.multiply.accumulate(out)
+
+
+def hashed(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """63-bit hashes of the words that start there: polynomials of their bytes,
+    summed for all words at once, and mixed to spread evenly."""
+    size = max(BLOCK, 1 << (len(data) - 1).bit_length())
+    sums = np.add.reduceat(_BYTE[data] * _powers(_BASE, size)[: len(data)], starts)
+    x = sums * _powers(pow(_BASE, -1, 1 << 64), size)[starts]
+    for factor in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB):
+        x = (x ^ x >> np.uint64(30)) * np.uint64(factor)
+    return ((x ^ x >> np.uint64(31)) >> np.uint64(1)).astype(np.int64)
 
 
 def _tokens(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words of all texts, each text with an end, and which
-    tokens come first in their text."""
-    split = [[*words(t or ""), END] for t in texts]
-    sizes = np.array([len(s) for s in split], np.int64)
-    first = np.zeros(sizes.sum(), bool)
-    first[np.cumsum(sizes) - sizes] = True
-    return np.concatenate([hashed(s) for s in split]) if split else np.zeros(0, np.int64), first
+    tokens come first in their text.  Words stand between ASCII white space,
+    and A-Z count as lower case."""
+    if not texts:
+        return np.zeros(0, np.int64), np.zeros(0, bool)
+    data = np.frombuffer(END.join([*((t or "").encode("utf-8", "surrogatepass") for t in texts), b""]).lower(), "u1")
+    space = _SPACE[data]
+    starts = np.flatnonzero(~space & np.concatenate([[True], space[:-1]]))
+    first = np.concatenate([[True], data[starts[:-1]] == 0xFF])
+    # Blocks begin with a word; a longer word is a block of its own.
+    edges = np.append(np.flatnonzero(np.diff(starts // BLOCK, prepend=-1)), len(starts))
+    bounds = np.append(starts, len(data))
+    blocks = [hashed(data[bounds[a] : bounds[b]], starts[a:b] - starts[a]) for a, b in zip(edges, edges[1:])]
+    return np.concatenate(blocks), first
 
 
 def tally(gram: np.ndarray, last: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -290,14 +319,17 @@ _SENT = pa.schema([("part", pa.int64()), ("size", pa.int64()), ("entries", pa.bi
 
 def packed(gram: np.ndarray, last: np.ndarray, n: np.ndarray) -> bytes:
     """Sorted counts, compressed: differences of grams, and equal bytes of all
-    numbers together, as most are zero."""
-    held = np.stack([np.diff(gram, prepend=0), last, n]).astype("<i8")
-    return pa.compress(held.view("u1").reshape(3, -1, 8).transpose(0, 2, 1).tobytes(), "zstd", asbytes=True)
+    numbers together, as most are zero.  The first byte is the width of a number."""
+    held = np.stack([np.diff(gram, prepend=0), last, n])
+    width = 4 if held.max() < 1 << 32 else 8
+    held = held.astype(f"<u{width}").view("u1").reshape(3, -1, width)
+    return bytes([width]) + pa.compress(held.transpose(0, 2, 1).tobytes(), "zstd", asbytes=True)
 
 
 def unpacked(entries: bytes, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    held = np.frombuffer(pa.decompress(entries, 24 * size, "zstd"), "u1").reshape(3, 8, size)
-    gram, last, n = np.ascontiguousarray(held.transpose(0, 2, 1)).view("<i8").reshape(3, size)
+    width = entries[0]
+    held = np.frombuffer(pa.decompress(entries[1:], 3 * width * size, "zstd"), "u1").reshape(3, width, size)
+    gram, last, n = np.ascontiguousarray(held.transpose(0, 2, 1)).view(f"<u{width}").reshape(3, size).astype(np.int64)
     return np.cumsum(gram), last, n
 
 
@@ -318,7 +350,8 @@ def _counter(model: Model, order: int, width: int):
     """Sends the counts of each range of ``width`` grams."""
 
     def send(held):
-        gram, last, n = tally(*map(np.concatenate, zip(*held)))
+        gram, last = map(np.concatenate, zip(*held))
+        gram, last, n = tally(gram, last, np.ones(len(gram), np.int64))
         part = gram // width
         starts = np.flatnonzero(np.diff(part, prepend=-1))
         ends = np.append(starts[1:], len(part))
@@ -328,8 +361,7 @@ def _counter(model: Model, order: int, width: int):
     def count(batches):
         held, size = [], 0
         for _, texts in slices(batches):
-            gram, last = _entries(model, order, texts)
-            held.append(tally(gram, last, np.ones(len(gram), np.int64)))
+            held.append(_entries(model, order, texts))
             size += len(held[-1][0])
             if size >= RANGE:
                 yield send(held)
