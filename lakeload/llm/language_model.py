@@ -159,8 +159,11 @@ def quantise(p: np.ndarray) -> np.ndarray:
     return np.minimum(np.round(-np.log10(np.maximum(p, 1e-15)) * STEPS), 65535).astype("<u2")
 
 
+_RESTORED = 10.0 ** (-np.arange(65536) / STEPS)
+
+
 def restore(q: np.ndarray) -> np.ndarray:
-    return 10.0 ** (-q.astype(float) / STEPS)
+    return _RESTORED[q]
 
 
 class Part(NamedTuple):
@@ -185,7 +188,7 @@ class Model(NamedTuple):
 
 def _ranges(keys: np.ndarray, lows: list[int]):
     """For each range that holds some of the keys: its number, and which."""
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys)
     bounds = [*np.searchsorted(keys[order], lows), len(keys)]
     return [(k, order[s:e]) for k, (s, e) in enumerate(zip(bounds, bounds[1:])) if s < e]
 
