@@ -64,6 +64,22 @@ def test_learns_from_short_texts(spark):
     assert model.weights[b"vile*"] > 0 > model.weights[b"kind*"]
 
 
+def test_few_labels_rank_other_texts(spark):
+    # Made-up texts, eight of them abusive ("vile..."); no word is in many of these.
+    prepare(spark)
+    r = random.Random(3)
+    rows = []
+    for k in range(160):
+        ws = [f"w{r.randrange(3000)}" for _ in range(60)]
+        bad = k % 8 == 0
+        rows.append((k, " ".join(ws + r.sample([f"vile{c}" for c in "abcdef"], 4) * bad), int(bad)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    model = toxicity.fit(docs.drop("label"), docs.where("doc_id < 64").select("doc_id", "label"))
+    got = docs.where("doc_id >= 64").select("label", toxicity.toxicity(F.col("text"), model)["score"].alias("s")).collect()
+    bad, good = ([x.s for x in got if x.label == y] for y in (1, 0))
+    assert np.mean([b > g for b in bad for g in good]) > 0.9
+
+
 def test_texts_with_a_common_footer_are_all_learned_from(spark):
     # Made-up texts that end alike, and one copied many times.
     prepare(spark)
