@@ -2,8 +2,9 @@
 
 The stream runs a micro-batch whenever the landing folder has changed.  It
 lists the folder, leaves out the files in the stream's log, and ingests the
-rest in (modification_time, path) order, at most ``max_files`` in one run, so
-the targets equal those of an ordered batch pass.  A run is named after its
+rest in (modification_time, path) order, so the targets equal those of an ordered
+batch pass.  A run takes at most ``max_files``, or a few times the files loaded
+before if that is more, since every load rewrites its targets.  A run is named after its
 files: when a micro-batch is replayed after a stop, finished runs are in the log
 and a half-finished one adds nothing twice.
 """
@@ -16,8 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakeload.plans.ingest import Warehouse, ingest_files, table_summary
+from lakeload.plans.ingest import GROWTH, Warehouse, in_batches, ingest_files, table_summary
 from lakeload.plans.lake import DEFAULT_LOAD_TS, Lake
+from lakeload.session import cut
 from lakeload.sources import warehouse
 from lakeload.sources.files import list_files
 from lakeload.sources.folder_changes import folder_changes
@@ -48,17 +50,18 @@ def start_stream_ingest(
     if root.startswith("/"):
         root = "file:" + root
 
-    def next_run() -> list:
+    def next_run() -> DataFrame:
+        log = stream_log(lake, wh)
         listed = list_files(lake.spark, physical_root)
         listed = listed.withColumn("path", F.concat(F.lit(alias), F.expr(f"substr(location, {len(root) + 1})")))
-        todo = listed.join(stream_log(lake, wh), ["path", "modification_time"], "left_anti")
-        return todo.select("path", "modification_time", "length", "location").orderBy("modification_time", "path").limit(max_files).collect()
+        todo = listed.join(log, ["path", "modification_time"], "left_anti").select("path", "modification_time", "length", "location")
+        size = max(max_files, GROWTH * log.count())
+        return cut(in_batches(todo, size).where("batch = 0").drop("batch"))
 
     def run(batch: DataFrame, epoch_id: int) -> None:
-        while rows := next_run():
-            files = lake.spark.createDataFrame(rows, "path string, modification_time timestamp, length long, location string")
-            names = "\n".join(f"{r.path}|{r.modification_time.timestamp()}" for r in rows)
-            run_id = f"stream-{hashlib.sha256(names.encode()).hexdigest()}"
+        name = F.xxhash64("path", F.unix_micros("modification_time")).cast("decimal(38,0)")
+        while (names := (files := next_run()).agg(F.count("*").alias("n"), F.sum(name).alias("digest")).first()).n:
+            run_id = f"stream-{names.n}-{hashlib.sha256(str(names.digest).encode()).hexdigest()}"
             result = ingest_files(lake, files, wh, load_ts, run_id=run_id)
             outcomes = result.outcomes.join(files.select("path", "modification_time"), "path")
             warehouse.append_rows(outcomes.select("path", "modification_time", "table_id", "outcome", "rows_read"), f"{wh.root}/stream_log", run_id)
