@@ -2,8 +2,12 @@
 
 import io
 import os
+import tracemalloc
 import zipfile
 
+import pyarrow as pa
+
+from lakeload.sources import archives
 from lakeload.sources.archives import unzip_files, unsafe_member
 from lakeload.sources.workbooks import _number_text, excel_to_csv
 
@@ -84,3 +88,18 @@ def test_excel_first_sheet_shared_inline_skipped(spark, tmp_dir):
 
 def test_whole_numbers_give_their_digits():
     assert [_number_text(v) for v in ("5.0", "1E+30", "1.5", "-0.50", "x")] == ["5", "1" + "0" * 30, "1.5", "-0.50", "x"]
+
+
+
+def test_archives_are_copied_one_at_a_time(tmp_dir):
+    # Made-up archives of 1 MB each.
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as z:
+        z.writestr("a.csv", b"x" * (1 << 20))
+    batch = pa.RecordBatch.from_pydict({"path": [f"z{k}" for k in range(30)], "content": [buf.getvalue()] * 30})
+    tracemalloc.start()
+    try:
+        assert sum(b.num_rows for b in archives._expand(tmp_dir, True)([batch])) == 30
+        assert tracemalloc.get_traced_memory()[1] < 10 << 20
+    finally:
+        tracemalloc.stop()
