@@ -7,7 +7,7 @@ import zipfile
 
 import pyarrow as pa
 
-from lakeload.sources import archives
+from lakeload.sources import archives, workbooks
 from lakeload.sources.archives import unzip_files, unsafe_member
 from lakeload.sources.workbooks import _number_text, excel_to_csv
 
@@ -90,6 +90,13 @@ def test_whole_numbers_give_their_digits():
     assert [_number_text(v) for v in ("5.0", "1E+30", "1.5", "-0.50", "x")] == ["5", "1" + "0" * 30, "1.5", "-0.50", "x"]
 
 
+def test_workbooks_are_converted_one_at_a_time():
+    # The same made-up workbook many times in one batch.
+    book = _xlsx(['<row r="1"><c r="A1"><v>1</v></c></row><row r="2"><c r="A2"><v>2</v></c></row>'], [])
+    batch = pa.RecordBatch.from_pydict({"path": [f"b{k}" for k in range(5)], "content": [book] * 5})
+    got = list(workbooks._convert(None, ",", "UTF-8", ())([batch]))
+    assert [b.column("path").to_pylist() for b in got] == [[f"b{k}"] * 2 for k in range(5)]
+
 
 def test_archives_are_copied_one_at_a_time(tmp_dir):
     # Made-up archives of 1 MB each.
