@@ -112,3 +112,13 @@ def test_state_history_of_shuffled_changes(spark):
     assert {i: r.states for i, r in got.items()} == story
     assert got[1].job_ids == ["j0", "j1", "j2", "j3", "j4"] and got[1].key_path == "land/1-4"
     assert [(got[i].claims, got[i].purged, got[i].stuck) for i in (1, 3, 4, 50)] == [(2, False, False), (1, False, True), (0, False, True), (0, True, False)]
+
+
+def test_registration_keeps_no_bodies_in_memory(spark, tmp_dir, monkeypatch):
+    _registry(spark).write.parquet(f"{tmp_dir}/file_registry.parquet")
+    # A made-up delivery and a broken one.
+    body = json.dumps({"time": "2026-03-01T00:00:00Z", "detail": {"bucket": {"name": "b"}, "object": {"key": "land/n.csv", "size": 1}}})
+    rows = [("m1", datetime(2026, 3, 1), 1, body), ("m2", datetime(2026, 3, 1), 1, "{")]
+    spark.createDataFrame(rows, "message_id string, received_at timestamp, receive_count int, body string").write.parquet(f"{tmp_dir}/file_messages.parquet")
+    monkeypatch.setattr(type(spark.range(1)), "persist", lambda *_: 1 / 0)
+    assert [r.key_path for r in lake_jobs.register_messages(spark, tmp_dir).collect()] == ["land/n.csv"]
