@@ -75,3 +75,16 @@ def test_marks_and_similarity():
     shingles = lambda n: np.array([k for k in range(n - 4) if not 20 <= k <= 24])
     assert passages.spans(shingles(49), 0.8, 24) == [(0, 49)]
     assert len(passages.spans(shingles(48), 0.8, 24)) == 2
+
+
+def test_words_from_two_documents_are_a_copy_of_neither(spark):
+    prepare(spark)
+    r = random.Random(4)
+    some = lambda n: " ".join(f"w{r.randrange(100_000)}" for _ in range(n))
+    rows = []
+    for n in range(0, 90, 3):
+        one, two = some(22), some(22)
+        rows += [(n, f"{some(50)} {one} {some(50)}"), (n + 1, f"{some(50)} {two} {some(50)}"), (n + 2, f"{some(50)} {one} {two} {some(50)}")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    assert passages.repeated_passages(df).count() == 0
+    assert passages.repeated_passages(df, least_words=20).count() >= 60
