@@ -77,7 +77,7 @@ def parse_file_events(messages: DataFrame, body_col: str = "body") -> DataFrame:
     """One row per file event per delivery: message_id, received_at, bucket,
     object_key (as sent), size, principal, region, event_time.  Bodies that
     are not JSON or have neither envelope yield no row."""
-    p = _parsed(messages, body_col).where(_is_json(F.col("_b")))
+    p = _parsed(messages, body_col)
     # A detail object becomes an array of one record, so both envelopes take
     # one scan.
     b = F.col("_b")
@@ -88,6 +88,8 @@ def parse_file_events(messages: DataFrame, body_col: str = "body") -> DataFrame:
         F.struct(b["detail"]["bucket"].alias("bucket"), b["detail"]["object"].alias("object")).alias("s3"),
     )
     records = F.coalesce(b["Records"], F.when(b["detail"].isNotNull(), F.array(detail)))
+    # As a filter, the test would be moved ahead of the parser and parse again.
+    records = F.when(_is_json(b), records)
     return p.select("message_id", "received_at", F.explode(records).alias("r")).select(
         "message_id",
         "received_at",

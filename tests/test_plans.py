@@ -40,3 +40,12 @@ def test_merges_run_no_python_and_form_no_pairs(spark):
     ):
         p = _plan(df)
         assert not any(n in p for n in PYTHON_NODES) and "NestedLoop" not in p and "Cartesian" not in p
+
+
+def test_type2_merge_passes_once_over_the_batches_of_a_key(spark):
+    rows = "id bigint, seg string"
+    target = spark.createDataFrame([], rows + ", effective_date timestamp, end_date timestamp, is_current boolean")
+    batch = spark.createDataFrame([(1, "Y", datetime(2024, 2, 1))], rows + ", _stamp timestamp")
+    plan = _plan(scd.merge_batches(target, batch, ["id"], ["seg"], "_stamp"))
+    assert "RowFrame, unboundedpreceding$(), unboundedfollowing$()" in plan
+    assert "RowFrame, 1, unboundedfollowing$()" not in plan
