@@ -42,6 +42,52 @@ def test_tally_and_sent_counts():
         assert all((a == b).all() for a, b in zip(lm.unpacked(lm.packed(*found), len(found[0])), found))
 
 
+def test_tally_of_single_entries():
+    r = np.random.default_rng(4)
+    for top in (3, 1 << 62):
+        gram, last = r.integers(0, top, 900), r.integers(0, 4, 900)
+        want = lm.tally(gram, last, np.ones(900, np.int64))
+        assert all((a == b).all() for a, b in zip(lm.tally(gram, last), want))
+
+
+def test_ranges():
+    r = np.random.default_rng(5)
+    for top in (40, 1 << 62):
+        keys = np.append(r.integers(0, top, 500), -1)
+        lows = [0, top // 4, top // 2]
+        found = lm._ranges(keys, lows)
+        assert [k for k, _ in found] == [0, 1, 2]
+        assert np.concatenate([keys[at] for _, at in found]).tolist() == np.sort(keys)[1:].tolist()
+        assert all((np.searchsorted(lows, keys[at], "right") == k + 1).all() for k, at in found)
+
+
+def test_successors_of_even_and_uneven_ranges():
+    r = np.random.default_rng(3)
+    spread = [np.unique(r.integers(0, 1 << 20, n)) for n in (1, 2, 5, 4000, 3, 60)]
+    ranges = [*spread, np.array([0]), np.arange(90), np.append(np.arange(500), 1 << 20)]
+    values, edges = np.concatenate(ranges), np.cumsum([0, *map(len, ranges)])
+    arrays = {"next": lm.Packed.encode(values), "steps": lm.steps(edges[:-1], edges[1:], values)}
+    for low, high in zip(edges, edges[1:]):
+        asked = np.concatenate([values[low:high], r.integers(0, 1 << 21, 300), [0, -1]])
+        start, end = np.full(len(asked), low), np.full(len(asked), high)
+        found = lm.successors(arrays["next"], *lm._near(arrays, start, end, asked), asked)
+        places = {v: n for n, v in enumerate(values[low:high].tolist(), low)}
+        assert found.tolist() == [places.get(v, -1) for v in asked.tolist()]
+
+
+def test_look_ups_read_few_values(spark, monkeypatch):
+    """Also where a word has very many successors."""
+    prepare(spark)
+    texts = [" ".join(f"the w{n}" for n in range(k, 40000, 40)) for k in range(40)]
+    model = lm.train(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    read, get = [], lm.Packed.__getitem__
+    monkeypatch.setattr(lm.Packed, "__getitem__", lambda self, at: read.append(np.size(at)) or get(self, at))
+    hashes, first = lm._tokens(texts)
+    count, _, _ = lm.probabilities(model, hashes, first)
+    assert count.min() == 1 and count.max() == 40000
+    assert sum(read) < 8 * len(hashes)
+
+
 def test_large_counts(tmp_path):
     n = np.array([1, 254, 255, 256, 1 << 40, 3])
     lm.save(f"{tmp_path}/counts", lm.counts(n))
